@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import ReportConfig
 from shelfrank.operators import aggregates, joins
+from shelfrank.operators.decode import DECODED_PRODUCT_COLUMNS
 from shelfrank.plans import inputs
 
 REPORT_TAIL = ("rank", "productSalesTime", "userProvince")
+# Columns of the product table, in order.
+PRODUCT_REPORT_COLUMNS: tuple[str, ...] = tuple(
+    c for c in DECODED_PRODUCT_COLUMNS if c not in ("isWorldWide", "groupBuying")
+) + REPORT_TAIL
 
 
 def ranking_bound(cfg: ReportConfig) -> int:

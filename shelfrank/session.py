@@ -21,16 +21,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, applying ``spark.checkpoint.dir`` if needed."""
+    """The checkpoint folder, applying ``spark.checkpoint.dir`` if needed.
+
+    When the session names none, checkpoints go below the session's
+    warehouse folder, the shared location where it keeps its tables.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder (HDFS, object store) "
-            "so persisted intermediate results survive executor loss"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 

@@ -21,13 +21,41 @@ PRODUCT_COLUMNS: tuple[str, ...] = (
 )
 
 
+def _strings(*names: str) -> str:
+    return ", ".join(f"`{n}` string" for n in names)
+
+
+# Stored schemas of the crawl export: shop tables keep every field as the
+# crawled text; the run log and the cell table carry typed columns.
+SCHEMAS: dict[str, str] = {
+    "product_detail": _strings(*PRODUCT_COLUMNS),
+    "hot_shell": _strings(
+        "rowkey", "platform", "productHotSellID", "productID", "productName", "productSpec", "productPrice",
+        "productURL", "downloadTime", "productImage",
+    ),
+    "comment_detail": _strings("rowkey", "platform", "id", "creationTime", "productID", "userProvince"),
+    "crawl_history": _strings("rowKey", "platform", "productID", "downloadTime"),
+    "run_events": "eventID bigint, sparkID string, platformID int, eventTime timestamp, statusValue int, "
+    "statusName string, mark string",
+    "wide_cells": "rowkey string, family string, qualifier string, ts bigint, value binary",
+    "corpus_lines": "file_name string, line_no bigint, text string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the crawl export by name."""
-    return spark.read.parquet(table_path(folder, name))
+    """A table of the crawl export by name, read with its stored schema.
+
+    A known schema spares the driver from reading file footers to infer one
+    and pins the column types the operators rely on.
+    """
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def read_platform_table(
