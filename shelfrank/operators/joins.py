@@ -9,6 +9,7 @@ against them broadcast that side only when the bound is below
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -93,35 +94,36 @@ def _cut(key: Column, width: int):
     return lambda i: F.substring(key, i, width)
 
 
-def _probe(lookup: Column, key: Column, width: int):
-    """Function of a start position giving the lookup entry of that substring."""
-    return lambda i: lookup[F.substring(key, i, width)]
+def sql_text_literal(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _lookup_matches(facts: DataFrame, ids: list[tuple[int, str, int]], key_col: str) -> Column:
-    """Per-row array of struct(ordinal, productID) of the IDs in the row key.
+def _lookup_matches(ids: list[tuple[int, str, int]], key_col: str) -> tuple[Column, Column]:
+    """(hits, ordinal) for the selected IDs contained in each row key.
 
-    One lookup table literal per platform; each row probes every substring
-    of its key whose length is an ID length. Work per row is linear in the
-    key length; no shuffle and no pairing of rows with IDs.
+    ``hits`` reads a ``_subs`` column holding the key's substrings of every
+    ID length (see ``_substrings``). Each substring is tested against the
+    row's platform's ID set, written as a SQL ``IN`` list that Spark
+    evaluates as a hash-set probe: a row costs time linear in its key
+    length, not in the number of IDs. ``ordinal`` maps a hit to its report
+    position. Each set and table enters the plan as one literal, so even
+    thousands of IDs cost one call to build.
     """
     by_platform: dict[int, dict[str, int]] = {}
     for pid, product_id, ordinal in ids:
         table = by_platform.setdefault(pid, {})
         table[product_id] = min(ordinal, table.get(product_id, ordinal))
-    widths = sorted({len(i) for _, i, _ in ids})
-    lookup = None
+    cases = []
+    ordinal = None
     for pid, table in sorted(by_platform.items()):
-        entries = []
-        for product_id, ordinal in sorted(table.items()):
-            entries += [F.lit(product_id), F.struct(F.lit(ordinal).alias("ordinal"), F.lit(product_id).alias("productID"))]
-        m = F.create_map(*entries)
+        member_list = ", ".join(sql_text_literal(k) for k in sorted(table))
+        cases.append(f"WHEN platformID = {int(pid)} THEN filter(_subs, c -> c IN ({member_list}))")
         cond = F.col("platformID") == F.lit(pid)
-        lookup = F.when(cond, m) if lookup is None else lookup.when(cond, m)
-    key = F.col(key_col)
-    length = F.length(key)
-    probes = [F.transform(_window_starts(length, w), _probe(lookup, key, w)) for w in widths]
-    return F.filter(F.concat(*probes), lambda x: x.isNotNull())
+        m = F.from_json(F.lit(json.dumps(table)), "map<string,bigint>")
+        ordinal = F.when(cond, m) if ordinal is None else ordinal.when(cond, m)
+    hits = F.expr("CASE " + " ".join(cases) + " ELSE array() END")
+    return hits, ordinal
 
 
 def _substrings(key: Column, widths: list[int]) -> Column:
@@ -151,14 +153,22 @@ def rowkey_matches(
         rows = [(r.platformID, r.productID, r.ordinal) for r in clean_ids.collect()]
         if not rows:
             return base.withColumn("productID", F.lit(None).cast("string")).limit(0)
-        matches = _lookup_matches(base, rows, key_col)
+        widths = sorted({len(i) for _, i, _ in rows})
+        hits, ordinal = _lookup_matches(rows, key_col)
+        # One projection computes the hits; explode then drops rows without
+        # any, so the lookup runs once per row (a filter on the hits would be
+        # pushed below the projection and evaluate them twice).
+        found = (
+            base.withColumn("_subs", _substrings(F.col(key_col), widths))
+            .withColumn("_hits", hits)
+            .drop("_subs")
+        )
         if first_only:
-            best = F.array_min(matches)
-            return base.withColumn("_best", best).where(F.col("_best").isNotNull()).withColumn(
-                "productID", F.col("_best.productID")
-            ).drop("_best")
-        distinct_ids = F.array_distinct(F.transform(matches, lambda x: x["productID"]))
-        return base.withColumn("productID", F.explode(distinct_ids))
+            ranked = F.array_min(F.transform("_hits", lambda h: F.struct(ordinal[h].alias("o"), h.alias("h"))))["h"]
+            first = F.when(F.size("_hits") == 1, F.col("_hits")[0]).otherwise(ranked)
+            pick = F.when(F.size("_hits") > 0, F.array(first)).otherwise(F.array().cast("array<string>"))
+            return found.withColumn("productID", F.explode(pick)).drop("_hits")
+        return found.withColumn("productID", F.explode("_hits")).drop("_hits")
     return _rowkey_matches_by_join(base, clean_ids, first_only, key_col)
 
 

@@ -154,3 +154,17 @@ def test_block_masks_cover_pigeonhole():
     assert all(bin(m & MASK).count("1") >= 30 for m in masks)
     bands = simhash.block_key_masks(3, 4)
     assert sorted(m & MASK for m in bands) == sorted(0xFFFF << (16 * i) for i in range(4))
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+def test_vectorized_equals_expressions(spark, tables):
+    docs = spark.read.parquet(f"{data_dir(tables)}/corpus_lines.parquet")
+    # Made-up odd texts: empty, blank, emoji outside the BMP, long token.
+    extra = spark.createDataFrame(
+        [("x", 1, ""), ("x", 2, " \t "), ("x", 3, "😀 a😀b 洗发水"), ("x", 4, "z" * 3000 + " y")],
+        "file_name string, line_no long, text string",
+    )
+    docs = docs.unionByName(extra)
+    a = simhash.simhash_fingerprints(docs, vectorized=False)
+    b = simhash.simhash_fingerprints(docs, vectorized=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
