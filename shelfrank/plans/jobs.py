@@ -221,5 +221,11 @@ def all_platform_report_job(spark: SparkSession, folder: str, cfg: ReportConfig
     return products
 
 
+def report_hot_sellers_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """The hot-seller table of the all-platform run."""
+    _, hot = rep.all_platform_report(spark, folder, cfg)
+    return hot
+
+
 def legacy_config(cfg: ReportConfig = STANDARD_RUN) -> ReportConfig:
     return replace(cfg, policy=LEGACY_POLICY)
