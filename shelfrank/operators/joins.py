@@ -99,7 +99,7 @@ def sql_text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _lookup_matches(ids: list[tuple[int, str, int]], key_col: str) -> tuple[Column, Column]:
+def _lookup_matches(ids: list[tuple[int, str, int]]) -> tuple[Column, Column]:
     """(hits, ordinal) for the selected IDs contained in each row key.
 
     ``hits`` reads a ``_subs`` column holding the key's substrings of every
@@ -154,7 +154,7 @@ def rowkey_matches(
         if not rows:
             return base.withColumn("productID", F.lit(None).cast("string")).limit(0)
         widths = sorted({len(i) for _, i, _ in rows})
-        hits, ordinal = _lookup_matches(rows, key_col)
+        hits, ordinal = _lookup_matches(rows)
         # One projection computes the hits; explode then drops rows without
         # any, so the lookup runs once per row (a filter on the hits would be
         # pushed below the projection and evaluate them twice).
@@ -176,22 +176,24 @@ def _rowkey_matches_by_join(base: DataFrame, ids: DataFrame, first_only: bool, k
     """Containment by exploding row-key substrings and an equi-join to the IDs.
 
     Used when the selected IDs are too many for a lookup literal. Only the
-    distinct ID lengths (a handful of small numbers) reach the driver.
+    distinct ID lengths (a handful of small numbers) reach the driver. Fact
+    columns travel with each probe, so the facts are read once; for the
+    first match only the rows with a hit are shuffled, by row number.
     """
     widths = sorted(r[0] for r in ids.select(F.length("productID").alias("w")).distinct().collect())
     if not widths:
         return base.withColumn("productID", F.lit(None).cast("string")).limit(0)
     cols = base.columns
+    probes = base.select(*cols, F.explode(_substrings(F.col(key_col), widths)).alias("productID"))
+    if not first_only:
+        return probes.join(ids.select("platformID", "productID"), on=["platformID", "productID"]).select(
+            *cols, "productID"
+        )
     numbered = base.withColumn("_row", F.monotonically_increasing_id())
-    probes = numbered.select("_row", "platformID", F.explode(_substrings(F.col(key_col), widths)).alias("productID"))
+    probes = numbered.select("_row", *cols, F.explode(_substrings(F.col(key_col), widths)).alias("productID"))
     hits = probes.join(ids, on=["platformID", "productID"], how="inner")
-    if first_only:
-        best = hits.groupBy("_row").agg(F.min(F.struct("ordinal", "productID")).alias("_best"))
-        return (
-            numbered.join(best, on="_row", how="inner")
-            .select(*cols, F.col("_best.productID").alias("productID"))
-        )
-    return numbered.join(hits.select("_row", "productID"), on="_row", how="inner").select(*cols, "productID")
+    best = hits.groupBy("_row").agg(F.min(F.struct("ordinal", "productID", *cols)).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols], F.col("_best.productID").alias("productID"))
 
 
 def overwrite_by_key(rows: DataFrame, updates: DataFrame, keys: list[str], column: str, value: str) -> DataFrame:

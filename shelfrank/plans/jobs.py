@@ -18,6 +18,7 @@ from shelfrank.config import CATEGORIES, LEGACY_POLICY, ReportConfig
 from shelfrank.operators import aggregates, decode, filters, joins, ranking
 from shelfrank.plans import inputs
 from shelfrank.plans import report as rep
+from shelfrank.session import stable
 from shelfrank.sources.tables import read_platform_table, read_table
 
 STANDARD_RUN = ReportConfig(run_id="run-20270101", as_of=dt.date(2027, 1, 1))
@@ -91,9 +92,15 @@ def category_top_k_job(
 
 
 def union_rankings_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
-    """The 18 separately ranked lists of all platforms and categories, unioned."""
-    eligible = inputs.eligible(spark, folder, cfg).select(
-        "platformID", "standardCategory", "rowkey", "productID", "monthlySales", "index", "commentCount"
+    """The 18 separately ranked lists of all platforms and categories, unioned.
+
+    The eligible rows, narrowed to the ranking columns, are checkpointed once
+    so the lists read them instead of scanning the product table 18 times.
+    """
+    eligible = stable(
+        inputs.eligible(spark, folder, cfg).select(
+            "platformID", "standardCategory", "rowkey", "productID", "monthlySales", "index", "commentCount"
+        )
     )
     lists = ranking.per_category_lists(eligible, cfg.platforms, cfg.categories, cfg.top_k, cfg.policy)
     return ranking.union_rankings(

@@ -1,7 +1,7 @@
 -- Per run and platform: start, end, current status (latest by time, then event ID) and last error text.
 SELECT sparkID, platformID,
-       min(eventTime) FILTER (WHERE statusValue = 0) AS startTime,
-       max(eventTime) FILTER (WHERE statusValue <> 0) AS endTime,
+       timezone('UTC', min(eventTime) FILTER (WHERE statusValue = 0)) AS startTime,
+       timezone('UTC', max(eventTime) FILTER (WHERE statusValue <> 0)) AS endTime,
        arg_max(statusValue, (eventTime, eventID)) AS statusValue,
        lower(arg_max(statusName, (eventTime, eventID))) AS statusName,
        arg_max(mark, (eventTime, eventID)) FILTER (WHERE statusValue = 3) AS mark

@@ -168,3 +168,32 @@ def test_vectorized_equals_expressions(spark, tables):
     a = simhash.simhash_fingerprints(docs, vectorized=False)
     b = simhash.simhash_fingerprints(docs, vectorized=True)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+SQL_QUERIES = {
+    "simhash_fingerprints": simhash_jobs.simhash_fingerprints_job,
+    "simhash_distances": simhash_jobs.simhash_distances_job,
+    "simhash_bands": simhash_jobs.simhash_bands_job,
+    "simhash_near_duplicates": simhash_jobs.simhash_near_duplicates_job,
+    "near_duplicate_groups": simhash_jobs.near_duplicate_groups_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_QUERIES))
+def test_matches_reference_sql(spark, name):
+    from shelfrank.plans import sql as reference
+    from tests.compare import assert_same_rows
+
+    folder = data_dir("sf0.01")
+    assert_same_rows(SQL_QUERIES[name](spark, folder), folder, reference.load(name))
+
+
+def test_approx_pairs_are_true_pairs_with_recall(spark):
+    from shelfrank.plans import sql as reference
+    from tests.compare import duckdb_rows
+
+    folder = data_dir("sf0.01")
+    _, truth = duckdb_rows(folder, reference.load("approx_near_duplicates"))
+    got = [tuple(r) for r in simhash_jobs.approx_near_duplicates_job(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) <= set(truth)
+    assert len(set(got)) >= 0.95 * len(truth)
