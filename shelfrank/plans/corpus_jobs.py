@@ -7,12 +7,13 @@ action and runs when a topic job is called.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import corpus, topics
-from shelfrank.session import stable
+from shelfrank.session import require_checkpoint_dir, stable
 from shelfrank.sources.tables import read_table
 
 
@@ -78,10 +79,14 @@ class FittedTopics:
 def fit(lines: DataFrame, algorithm: str = "em", vocab_size: int = corpus.VOCAB_SIZE) -> FittedTopics:
     """Prepare the corpus and fit a topic model on it.
 
+    Training checkpoints to the session's checkpoint folder (set one first
+    to choose where), every ``topics.CHECKPOINT_INTERVAL`` iterations.
+
     The vocabulary and the count vectors are persisted first: the vocabulary
     is read twice (vectoriser and term names) and training passes over the
     vectors once per iteration.
     """
+    require_checkpoint_dir(lines.sparkSession)
     prepared = prepare(lines, vocab_size)
     vocabulary = stable(prepared.vocabulary)
     model = corpus.count_vector_model(vocabulary)
@@ -91,8 +96,15 @@ def fit(lines: DataFrame, algorithm: str = "em", vocab_size: int = corpus.VOCAB_
     return FittedTopics(fitted, vocabulary, vectors, documents)
 
 
-def lda_em_job(spark: SparkSession, folder: str) -> DataFrame:
+def lda_em_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Topic-term weights of an EM-fitted model, saved for later scoring.
+
+    The model goes to ``model_dir``, by default a new folder in the shared
+    checkpoint location, where training also checkpoints.
+    """
     fitted = fit(corpus_lines(spark, folder), "em")
+    target = model_dir or f"{require_checkpoint_dir(spark)}/lda-em-{uuid.uuid4().hex}"
+    fitted.model.write().overwrite().save(target)
     return topics.topic_term_weights(fitted.model, fitted.vocabulary)
 
 

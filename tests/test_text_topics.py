@@ -133,3 +133,13 @@ def test_document_topics_laws(fitted_em):
     assert len(per_doc) == fitted_em.documents
     for r in per_doc:
         assert r.n == topics.TOPICS and abs(r.s - 1.0) < 1e-6 and r.lo >= 0
+
+
+def test_em_model_is_saved_and_scores(spark, scratch_dir):
+    from pyspark.ml.clustering import DistributedLDAModel
+
+    target = f"{scratch_dir}/model"
+    weights = corpus_jobs.lda_em_job(spark, data_dir("sf0.001"), model_dir=target)
+    assert weights.count() > 0
+    loaded = DistributedLDAModel.load(target)
+    assert loaded.getK() == topics.TOPICS
