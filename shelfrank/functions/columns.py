@@ -22,6 +22,56 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# --- the same rules as SQL text ------------------------------------------
+#
+# Building a projection from Column objects costs one call into the JVM per
+# function; a wide decoding projection then spends seconds on the driver
+# before any work starts. The text forms below build the whole projection
+# as SQL expressions that the JVM parses in one call per column.
+
+def _sql_regex(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def blank_number_sql(c: str) -> str:
+    return f"({c} IS NULL OR {c} = '' OR {c} = 'null')"
+
+
+def malformed_int_sql(c: str) -> str:
+    well_formed = f"({c} RLIKE {_sql_regex(_INT_TEXT)} AND try_cast({c} AS INT) IS NOT NULL)"
+    return f"(NOT {blank_number_sql(c)} AND NOT {well_formed})"
+
+
+def malformed_decimal_sql(c: str) -> str:
+    return f"(NOT {blank_number_sql(c)} AND NOT {c} RLIKE {_sql_regex(_DECIMAL_TEXT)})"
+
+
+def blank_to_zero_int_sql(c: str) -> str:
+    return f"CASE WHEN {blank_number_sql(c)} THEN 0 ELSE try_cast({c} AS INT) END"
+
+
+def blank_to_zero_double_sql(c: str) -> str:
+    return f"CASE WHEN {blank_number_sql(c)} THEN CAST(0.0 AS DOUBLE) ELSE try_cast({c} AS DOUBLE) END"
+
+
+def digits_or_zero_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE {_sql_regex(_DIGITS_TEXT)} THEN coalesce(try_cast({c} AS INT), 0) ELSE 0 END"
+
+
+def missing_time_sql(c: str) -> str:
+    return f"coalesce(nullif({c}, ''), '{MISSING_TIME}')"
+
+
+def platform_id_sql(c: str = "`platform`") -> str:
+    cases = " ".join(f"WHEN '{prefix}' THEN {pid}" for prefix, pid in PLATFORM_IDS.items())
+    return f"CAST(CASE {c} {cases} END AS INT)"
+
+
 def is_blank_number(c: str | Column) -> Column:
     """True for text that decodes to zero: null, '' or the text 'null'."""
     c = col_of(c)

@@ -1,7 +1,7 @@
 """Typed views of the raw crawled tables.
 
 Decoding is one narrow projection per table: no shuffle, no Python, and every
-rule is a built-in column expression. Product and hot-seller rows whose
+rule is a built-in SQL expression (``shelfrank.functions.columns``). Product and hot-seller rows whose
 numbers cannot be decoded are not silently zeroed; they are set aside with
 the field and raw text (``product_quarantine``) and left out of the typed
 rows.
@@ -12,15 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.columns import (
-    blank_to_zero_double,
-    blank_to_zero_int,
-    digits_or_zero,
-    is_malformed_decimal,
-    is_malformed_int,
-    platform_id,
-    with_missing_time,
-)
+from shelfrank.functions import columns as C
 
 # Numeric product fields and the rule each must satisfy to decode.
 PRODUCT_INT_FIELDS: tuple[str, ...] = ("commentCount", "enshrineCount", "weeklySales", "index")
@@ -35,18 +27,15 @@ DECODED_PRODUCT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def _product_problems() -> list[tuple[str, Column]]:
-    checks = [(f, is_malformed_decimal(f)) for f in PRODUCT_DECIMAL_FIELDS]
-    checks += [(f, is_malformed_int(f)) for f in PRODUCT_INT_FIELDS]
+def _product_problems() -> list[tuple[str, str]]:
+    checks = [(f, C.malformed_decimal_sql(C.quoted(f))) for f in PRODUCT_DECIMAL_FIELDS]
+    checks += [(f, C.malformed_int_sql(C.quoted(f))) for f in PRODUCT_INT_FIELDS]
     return checks
 
 
 def product_is_decodable() -> Column:
     """True when every numeric field of a raw product row decodes."""
-    bad = None
-    for _, check in _product_problems():
-        bad = check if bad is None else (bad | check)
-    return ~bad
+    return F.expr("NOT (" + " OR ".join(check for _, check in _product_problems()) + ")")
 
 
 def product_quarantine(raw: DataFrame) -> DataFrame:
@@ -55,50 +44,44 @@ def product_quarantine(raw: DataFrame) -> DataFrame:
     Columns: platform, rowkey, field, value (the raw text). A row with two bad
     fields gives two rows. ``decode_products`` leaves out exactly these rows.
     """
-    problems = F.array(
-        *[
-            F.when(check, F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
-            for name, check in _product_problems()
-        ]
+    problems = ", ".join(
+        f"CASE WHEN {check} THEN named_struct('field', '{name}', 'value', {C.quoted(name)}) END"
+        for name, check in _product_problems()
     )
-    return (
-        raw.select("platform", "rowkey", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("p"))
-        .select("platform", "rowkey", F.col("p.field").alias("field"), F.col("p.value").alias("value"))
+    return raw.selectExpr("platform", "rowkey", f"explode(filter(array({problems}), p -> p IS NOT NULL)) AS p").select(
+        "platform", "rowkey", F.col("p.field").alias("field"), F.col("p.value").alias("value")
     )
 
 
+# SQL text of each decoded product column, in output order.
+def _decoded_product_exprs(run_id: str) -> list[str]:
+    q = C.quoted
+    rules = {
+        "platformID": C.platform_id_sql(q("platform")),
+        "productPrice": C.blank_to_zero_double_sql(q("productPrice")),
+        "commentCount": C.blank_to_zero_int_sql(q("commentCount")),
+        "enshrineCount": C.blank_to_zero_int_sql(q("enshrineCount")),
+        "weeklySales": C.blank_to_zero_int_sql(q("weeklySales")),
+        "monthlySales": C.digits_or_zero_sql(q("monthlySales")),
+        "downloadTime": C.missing_time_sql(q("downloadTime")),
+        "index": C.blank_to_zero_int_sql(q("index")),
+        "sparkID": _run_literal(run_id),
+    }
+    return [f"{rules[c]} AS {q(c)}" if c in rules else q(c) for c in DECODED_PRODUCT_COLUMNS]
+
+
 def decode_products(raw: DataFrame, run_id: str) -> DataFrame:
     """Typed product rows stamped with platform and run IDs.
 
     Blank-to-zero for price and counts, digits-or-zero for monthly sales, the
     missing-time text for absent crawl times; other fields pass unchanged.
+    The projection is written as SQL text, one expression per column.
     """
-    return raw.where(product_is_decodable()).select(
-        "rowkey",
-        "productID",
-        platform_id("platform").alias("platformID"),
-        "productName",
-        "productBrand",
-        "productSpec",
-        blank_to_zero_double("productPrice").alias("productPrice"),
-        blank_to_zero_int("commentCount").alias("commentCount"),
-        blank_to_zero_int("enshrineCount").alias("enshrineCount"),
-        blank_to_zero_int("weeklySales").alias("weeklySales"),
-        digits_or_zero("monthlySales").alias("monthlySales"),
-        "salesEvents",
-        "category",
-        "standardCategory",
-        with_missing_time("downloadTime").alias("downloadTime"),
-        "productHotSellID",
-        "productArea",
-        "fitPeople",
-        "productCode",
-        "categoryPath",
-        blank_to_zero_int("index").alias("index"),
-        "isWorldWide",
-        "groupBuying",
-        F.lit(run_id).alias("sparkID"),
-    )
+    return raw.where(product_is_decodable()).selectExpr(*_decoded_product_exprs(run_id))
+
+
+def _run_literal(run_id: str) -> str:
+    return "'" + run_id.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def decode_hot_sellers(raw: DataFrame, run_id: str) -> DataFrame:
@@ -107,38 +90,39 @@ def decode_hot_sellers(raw: DataFrame, run_id: str) -> DataFrame:
     Rows whose price cannot be decoded are left out; rows repeating another
     row's fields under a new row key stay.
     """
-    return raw.where(~is_malformed_decimal("productPrice")).select(
+    q = C.quoted
+    return raw.where(F.expr("NOT " + C.malformed_decimal_sql(q("productPrice")))).selectExpr(
         "rowkey",
         "productHotSellID",
         "productID",
         "productName",
         "productSpec",
-        blank_to_zero_double("productPrice").alias("productPrice"),
+        f"{C.blank_to_zero_double_sql(q('productPrice'))} AS productPrice",
         "productURL",
-        with_missing_time("downloadTime").alias("downloadTime"),
+        f"{C.missing_time_sql(q('downloadTime'))} AS downloadTime",
         "productImage",
-        platform_id("platform").alias("platformID"),
-        F.lit(run_id).alias("sparkID"),
+        f"{C.platform_id_sql(q('platform'))} AS platformID",
+        f"{_run_literal(run_id)} AS sparkID",
     )
 
 
 def decode_comments(raw: DataFrame) -> DataFrame:
     """Comments as (platformID, rowkey, id, creationTime), missing times marked."""
-    return raw.select(
-        platform_id("platform").alias("platformID"),
+    return raw.selectExpr(
+        f"{C.platform_id_sql()} AS platformID",
         "rowkey",
         "id",
-        with_missing_time("creationTime").alias("creationTime"),
+        f"{C.missing_time_sql(C.quoted('creationTime'))} AS creationTime",
     )
 
 
 def decode_history(raw: DataFrame) -> DataFrame:
     """Crawl sightings as (platformID, rowKey, productID, downloadTime)."""
-    return raw.select(
-        platform_id("platform").alias("platformID"),
+    return raw.selectExpr(
+        f"{C.platform_id_sql()} AS platformID",
         "rowKey",
         "productID",
-        with_missing_time("downloadTime").alias("downloadTime"),
+        f"{C.missing_time_sql(C.quoted('downloadTime'))} AS downloadTime",
     )
 
 
@@ -148,9 +132,4 @@ def decode_comment_provinces(raw: DataFrame) -> DataFrame:
     Values pass unchanged; province spelling is normalised only where counts
     are made, so every consumer chooses its own grouping.
     """
-    return raw.select(
-        platform_id("platform").alias("platformID"),
-        "rowkey",
-        "productID",
-        F.col("userProvince").alias("areaName"),
-    )
+    return raw.selectExpr(f"{C.platform_id_sql()} AS platformID", "rowkey", "productID", "userProvince AS areaName")

@@ -24,25 +24,28 @@ def policy_metric(policy: dict[int, dict[str, tuple[str, str]]] = LIVE_POLICY) -
 
     The sort key is the metric for ascending policies and its negation for
     descending ones, widened to bigint so negating the smallest int is safe.
+    Both are one SQL CASE expression each.
     """
-    metric = None
-    key = None
+    metric_cases: list[str] = []
+    key_cases: list[str] = []
     for pid, by_category in policy.items():
-        on_platform = F.col("platformID") == F.lit(pid)
         entries = [(c, m) for c, m in by_category.items() if c != "*"]
         if "*" in by_category:
             entries.append(("*", by_category["*"]))
         for category, (name, direction) in entries:
-            cond = on_platform if category == "*" else on_platform & (F.col("standardCategory") == F.lit(category))
-            value = F.col(name)
-            signed = value.cast("bigint") if direction == "asc" else -value.cast("bigint")
-            metric = F.when(cond, value) if metric is None else metric.when(cond, value)
-            key = F.when(cond, signed) if key is None else key.when(cond, signed)
+            cond = f"platformID = {int(pid)}"
+            if category != "*":
+                cond += " AND standardCategory = '" + category.replace("'", "\\'") + "'"
+            metric_cases.append(f"WHEN {cond} THEN `{name}`")
+            key_cases.append(f"WHEN {cond} THEN {_signed_key(name, direction)}")
     name, direction = DEFAULT_METRIC
-    fallback = F.col(name).cast("bigint") if direction == "asc" else -F.col(name).cast("bigint")
-    if metric is None:
-        return F.col(name), fallback
-    return metric.otherwise(F.col(name)), key.otherwise(fallback)
+    metric = "CASE " + " ".join(metric_cases) + f" ELSE `{name}` END" if metric_cases else f"`{name}`"
+    key = "CASE " + " ".join(key_cases) + f" ELSE {_signed_key(name, direction)} END" if key_cases else _signed_key(name, direction)
+    return F.expr(metric), F.expr(key)
+
+
+def _signed_key(name: str, direction: str) -> str:
+    return f"CAST(`{name}` AS BIGINT)" if direction == "asc" else f"-CAST(`{name}` AS BIGINT)"
 
 
 def rank_by_policy(
