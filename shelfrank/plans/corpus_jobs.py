@@ -68,6 +68,20 @@ def corpus_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.corpus_summary(prepared.documents, prepared.vocabulary, counts)
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = corpus.DOC_KEY) -> DataFrame:
+    """Spread a small input over all cores before iterative training.
+
+    Training passes over the vectors once per iteration, so a corpus read
+    from a few files would leave most cores idle (at sf0.1, one partition
+    fits in 11 s, eight in 4 s). Partitioning by document key is
+    deterministic; inputs with enough partitions keep theirs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 @dataclass
 class FittedTopics:
     model: object
@@ -90,7 +104,7 @@ def fit(lines: DataFrame, algorithm: str = "em", vocab_size: int = corpus.VOCAB_
     prepared = prepare(lines, vocab_size)
     vocabulary = stable(prepared.vocabulary)
     model = corpus.count_vector_model(vocabulary)
-    vectors = stable(corpus.count_vectors(prepared.tokens, model))
+    vectors = stable(spread(corpus.count_vectors(prepared.tokens, model)))
     documents = vectors.count()
     fitted = topics.fit_topics(vectors, algorithm, documents=documents)
     return FittedTopics(fitted, vocabulary, vectors, documents)

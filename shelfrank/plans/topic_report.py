@@ -49,7 +49,7 @@ def corpus_topic_report(
     prepared.vocabulary.write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
     vocabulary = spark.read.parquet(f"{out_dir}/vocabulary")
     vectorizer = corpus.count_vector_model(vocabulary)
-    vectors = stable(corpus.count_vectors(prepared.tokens, vectorizer))
+    vectors = stable(corpus_jobs.spread(corpus.count_vectors(prepared.tokens, vectorizer)))
     counts = corpus.term_count_rows(prepared.tokens, vocabulary)
     figures = corpus.corpus_summary(documents, vocabulary, counts).collect()[0].asDict()
     prepared_at = time.perf_counter()
