@@ -22,6 +22,7 @@ from shelfrank.sources.text_files import read_text_lines
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="shelfrank")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="rank, enrich and store the report of every platform")

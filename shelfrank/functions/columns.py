@@ -19,6 +19,7 @@ _DIGITS_TEXT = r"\A[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -39,35 +40,43 @@ def quoted(name: str) -> str:
 
 
 def blank_number_sql(c: str) -> str:
+    """SQL: the text is null, '' or 'null'."""
     return f"({c} IS NULL OR {c} = '' OR {c} = 'null')"
 
 
 def malformed_int_sql(c: str) -> str:
+    """SQL: non-blank text that is not a 32-bit signed integer."""
     well_formed = f"({c} RLIKE {_sql_regex(_INT_TEXT)} AND try_cast({c} AS INT) IS NOT NULL)"
     return f"(NOT {blank_number_sql(c)} AND NOT {well_formed})"
 
 
 def malformed_decimal_sql(c: str) -> str:
+    """SQL: non-blank text that is not a signed decimal number."""
     return f"(NOT {blank_number_sql(c)} AND NOT {c} RLIKE {_sql_regex(_DECIMAL_TEXT)})"
 
 
 def blank_to_zero_int_sql(c: str) -> str:
+    """SQL: 0 for blank text, else the integer value."""
     return f"CASE WHEN {blank_number_sql(c)} THEN 0 ELSE try_cast({c} AS INT) END"
 
 
 def blank_to_zero_double_sql(c: str) -> str:
+    """SQL: 0.0 for blank text, else the decimal value."""
     return f"CASE WHEN {blank_number_sql(c)} THEN CAST(0.0 AS DOUBLE) ELSE try_cast({c} AS DOUBLE) END"
 
 
 def digits_or_zero_sql(c: str) -> str:
+    """SQL: the value of all-digit text fitting an int, else 0."""
     return f"CASE WHEN {c} RLIKE {_sql_regex(_DIGITS_TEXT)} THEN coalesce(try_cast({c} AS INT), 0) ELSE 0 END"
 
 
 def missing_time_sql(c: str) -> str:
+    """SQL: the missing-time text for null or '', else the text."""
     return f"coalesce(nullif({c}, ''), '{MISSING_TIME}')"
 
 
 def platform_id_sql(c: str = "`platform`") -> str:
+    """SQL: platform ID of a source table prefix."""
     cases = " ".join(f"WHEN '{prefix}' THEN {pid}" for prefix, pid in PLATFORM_IDS.items())
     return f"CAST(CASE {c} {cases} END AS INT)"
 

@@ -12,16 +12,20 @@ STANDARD_BOUND_MS = 1796083200000
 
 
 def wide_table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per row key with the newest value of each crawl-table cell."""
     return cells.wide_table_scan(read_table(spark, folder, "wide_cells"))
 
 
 def cell_filter_scan_job(spark: SparkSession, folder: str, bound: int = STANDARD_BOUND_MS) -> DataFrame:
+    """Row keys whose newest binary crawl time is at least the bound."""
     return cells.cell_filter_scan(read_table(spark, folder, "wide_cells"), bound)
 
 
 def filtered_row_count_job(spark: SparkSession, folder: str, bound: int = STANDARD_BOUND_MS) -> DataFrame:
+    """Number of row keys passing the binary crawl-time bound."""
     return cells.filtered_row_count(read_table(spark, folder, "wide_cells"), bound)
 
 
 def row_cell_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row key's newest cell values as text, in family and qualifier order."""
     return cells.row_cell_values(read_table(spark, folder, "wide_cells"))

@@ -18,11 +18,13 @@ from shelfrank.sources.tables import read_table
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The review lines table."""
     return read_table(spark, folder, "corpus_lines")
 
 
 @dataclass
 class PreparedCorpus:
+    """Documents, their prepared tokens and the vocabulary over them."""
     documents: DataFrame
     tokens: DataFrame
     vocabulary: DataFrame
@@ -40,22 +42,27 @@ def text_corpus_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with numbering, bare numbers and short tokens removed."""
     return corpus.clean_corpus(corpus_lines(spark, folder))
 
 
 def tokenize_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned line lower-cased and split into tokens."""
     return corpus.tokenize_corpus(corpus.clean_corpus(corpus_lines(spark, folder)))
 
 
 def remove_stop_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line's tokens without stop words."""
     return prepare(corpus_lines(spark, folder)).tokens
 
 
 def corpus_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent terms of the prepared corpus, numbered."""
     return prepare(corpus_lines(spark, folder)).vocabulary
 
 
 def term_count_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary-term counts per line, one row per (line, term)."""
     prepared = prepare(corpus_lines(spark, folder))
     return corpus.term_count_rows(prepared.tokens, prepared.vocabulary).select(
         "file_name", "line_no", "term_index", "count"
@@ -63,6 +70,7 @@ def term_count_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, vocabulary size and token figures of the corpus."""
     prepared = prepare(corpus_lines(spark, folder))
     counts = corpus.term_count_rows(prepared.tokens, prepared.vocabulary)
     return corpus.corpus_summary(prepared.documents, prepared.vocabulary, counts)
@@ -84,6 +92,7 @@ def spread(df: DataFrame, keys: tuple[str, ...] = corpus.DOC_KEY) -> DataFrame:
 
 @dataclass
 class FittedTopics:
+    """A fitted topic model with the vocabulary and vectors it was fitted on."""
     model: object
     vocabulary: DataFrame
     vectors: DataFrame
@@ -123,26 +132,31 @@ def lda_em_job(spark: SparkSession, folder: str, model_dir: str | None = None) -
 
 
 def lda_online_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic-term weights of an LDA model fitted by online variational inference."""
     fitted = fit(corpus_lines(spark, folder), "online")
     return topics.topic_term_weights(fitted.model, fitted.vocabulary)
 
 
 def lda_avg_log_likelihood_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Training log-likelihood per document of the EM-fitted model."""
     fitted = fit(corpus_lines(spark, folder), "em")
     value = topics.avg_log_likelihood(fitted.model, fitted.documents)
     return spark.createDataFrame([(value,)], "avg_log_likelihood double")
 
 
 def topic_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's heaviest terms with their weights."""
     fitted = fit(corpus_lines(spark, folder), "em")
     return topics.topic_terms(topics.topic_term_weights(fitted.model, fitted.vocabulary))
 
 
 def topic_term_set_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct terms of all topics' top lists."""
     fitted = fit(corpus_lines(spark, folder), "em")
     return topics.topic_term_set(topics.topic_terms(topics.topic_term_weights(fitted.model, fitted.vocabulary)))
 
 
 def document_topics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line's topic mixture under the EM-fitted model."""
     fitted = fit(corpus_lines(spark, folder), "em")
     return topics.document_topics(fitted.model, fitted.vectors)

@@ -22,6 +22,7 @@ from shelfrank.sources.tables import read_platform_table
 
 
 def recent_products(spark: SparkSession, folder: str, cfg: ReportConfig) -> DataFrame:
+    """Raw product rows of the configured platforms inside the look-back."""
     raw = read_platform_table(spark, folder, "product_detail", cfg.platforms)
     return recent_scan(raw, cfg.as_of, cfg.look_back_days)
 
@@ -44,20 +45,24 @@ def _side(spark: SparkSession, folder: str, name: str, cfg: ReportConfig, platfo
 
 
 def hot_sellers(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+    """Decoded hot sellers of the given (or configured) platforms."""
     raw = _side(spark, folder, "hot_shell", cfg, platforms or cfg.platforms, "downloadTime")
     return decode_hot_sellers(raw, cfg.run_id)
 
 
 def comments(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+    """Decoded comments of the given (or configured) platforms."""
     raw = _side(spark, folder, "comment_detail", cfg, platforms or cfg.platforms, "creationTime")
     return decode_comments(raw)
 
 
 def comment_provinces(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+    """Comment provinces of the given (or configured) platforms."""
     raw = _side(spark, folder, "comment_detail", cfg, platforms or cfg.platforms, "creationTime")
     return decode_comment_provinces(raw)
 
 
 def history(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+    """Decoded crawl history of the given (or configured) platforms."""
     raw = _side(spark, folder, "crawl_history", cfg, platforms or cfg.platforms, "downloadTime")
     return decode_history(raw)

@@ -44,18 +44,22 @@ def product_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_hot_sellers_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Typed hot-seller rows of every platform; malformed prices left out."""
     return decode.decode_hot_sellers(read_table(spark, folder, "hot_shell"), cfg.run_id)
 
 
 def decode_comments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments with their creation times, missing times marked."""
     return decode.decode_comments(read_table(spark, folder, "comment_detail"))
 
 
 def decode_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl sightings with their times, missing times marked."""
     return decode.decode_history(read_table(spark, folder, "crawl_history"))
 
 
 def decode_comment_provinces_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments projected to the commenter's province."""
     return decode.decode_comment_provinces(read_table(spark, folder, "comment_detail"))
 
 
@@ -67,6 +71,7 @@ def recent_scan_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDA
 
 
 def eligible_products_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Recent products that can be ranked, on every platform."""
     return inputs.eligible(spark, folder, cfg)
 
 
@@ -79,6 +84,7 @@ def eligible_products_since_job(spark: SparkSession, folder: str, cfg: ReportCon
 
 
 def category_rankings_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Top products of every platform and category by the live policy."""
     return ranking.category_rankings(inputs.eligible(spark, folder, cfg), cfg.top_k, cfg.policy)
 
 
@@ -121,10 +127,12 @@ def _parts(spark: SparkSession, folder: str, platform: int = REPORT_PLATFORM, cf
 
 
 def related_hot_sellers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """JD hot sellers related to the selected JD products, each once."""
     return rep.report_hot_sellers(spark, folder, _parts(spark, folder))
 
 
 def hot_sellers_per_product_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JD hot seller once per selected JD product sharing its group."""
     parts = _parts(spark, folder)
     hot = inputs.hot_sellers(spark, folder, parts.cfg)
     return joins.hot_sellers_per_product(hot, parts.ranked, parts.bound).select(
@@ -133,48 +141,57 @@ def hot_sellers_per_product_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def selected_product_facts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments of the selected JD products, matched on product ID."""
     parts = _parts(spark, folder)
     return rep.selected_comment_provinces(spark, folder, parts).select("rowkey", "productID", "areaName")
 
 
 def rowkey_first_match_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JD comment with the first selected ID its row key contains."""
     parts = _parts(spark, folder)
     return rep.matched_comments(spark, folder, parts, first_only=True).select("rowkey", "productID", "creationTime")
 
 
 def rowkey_all_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JD comment paired with every selected ID its row key contains."""
     parts = _parts(spark, folder)
     return rep.matched_comments(spark, folder, parts, first_only=False).select("productID", "rowkey", "creationTime")
 
 
 def first_comment_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest matched comment time of each selected JD product."""
     parts = _parts(spark, folder)
     return rep.first_comment_times(spark, folder, parts).select("productID", "first_comment_time")
 
 
 def first_crawl_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest crawl time of each selected JD product."""
     parts = _parts(spark, folder)
     return rep.first_crawl_times(spark, folder, parts).select("productID", "first_crawl_time")
 
 
 def first_time_by_key_prefix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest time per selected ID and row-key prefix of its length."""
     parts = _parts(spark, folder)
     pairs = rep.matched_comments(spark, folder, parts, first_only=False)
     return aggregates.first_time_by_key_prefix(pairs).select("productID", "prefix", "first_time")
 
 
 def province_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per selected JD product and province."""
     parts = _parts(spark, folder)
     facts = rep.selected_comment_provinces(spark, folder, parts)
     return aggregates.province_histogram(facts).select("productID", "province", "comments")
 
 
 def province_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selected JD product's province counts as one text."""
     parts = _parts(spark, folder)
     return rep.province_summaries(spark, folder, parts).select("productID", "userProvince")
 
 
 def province_counts_by_rowkey_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per selected ID and raw province over row-key matches."""
     parts = _parts(spark, folder)
     provinces = inputs.comment_provinces(spark, folder, parts.cfg)
     ids = joins.ordered_selected_ids(parts.ranked, parts.cfg.categories)
@@ -189,6 +206,7 @@ def _ranked_rows_with_time(parts: rep.ReportParts) -> DataFrame:
 
 
 def overwrite_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected JD rows with the first comment time as listing time."""
     parts = _parts(spark, folder)
     times = rep.first_comment_times(spark, folder, parts)
     out = joins.overwrite_by_key(
@@ -198,6 +216,7 @@ def overwrite_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_missing_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing times still empty filled from the first crawl time."""
     parts = _parts(spark, folder)
     keys = ["platformID", "productID"]
     rows = joins.overwrite_by_key(
@@ -213,6 +232,7 @@ def fill_missing_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- whole reports --------------------------------------------------------
 
 def listing_time_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Estimated first-listed time of every selected product on every platform."""
     parts = rep.report_parts(spark, folder, cfg)
     return rep.listing_time(spark, folder, parts)
 
@@ -224,6 +244,7 @@ def platform_report_job(spark: SparkSession, folder: str, cfg: ReportConfig = ST
 
 
 def all_platform_report_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Product rows of the report of all platforms."""
     products, _ = rep.all_platform_report(spark, folder, cfg)
     return products
 
@@ -235,4 +256,5 @@ def report_hot_sellers_job(spark: SparkSession, folder: str, cfg: ReportConfig =
 
 
 def legacy_config(cfg: ReportConfig = STANDARD_RUN) -> ReportConfig:
+    """The run settings with the older ranking policy."""
     return replace(cfg, policy=LEGACY_POLICY)

@@ -25,6 +25,7 @@ from shelfrank.sources.tables import read_platform_table
 
 
 def legacy_parts(spark: SparkSession, folder: str, cfg: ReportConfig, platform: int) -> ReportParts:
+    """The older eligibility and ranking of one platform, cached."""
     cfg = replace(cfg, platforms=(platform,), policy=LEGACY_POLICY)
     raw = read_platform_table(spark, folder, "product_detail", cfg.platforms)
     cutoff = filters.legacy_cutoff_text(dt.datetime.combine(cfg.as_of, dt.time(0, 0)), cfg.look_back_days)

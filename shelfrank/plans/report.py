@@ -41,6 +41,7 @@ class ReportParts:
 
 
 def report_parts(spark: SparkSession, folder: str, cfg: ReportConfig, cache: bool = True) -> ReportParts:
+    """The ranking of a run (cached unless told otherwise) and its row bound."""
     ranked = inputs.ranked(spark, folder, cfg)
     if cache:
         ranked = ranked.cache()
@@ -63,22 +64,26 @@ def matched_comments(spark: SparkSession, folder: str, parts: ReportParts, first
 
 
 def first_comment_times(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """First matched comment time per (platformID, productID)."""
     return aggregates.first_comment_time(matched_comments(spark, folder, parts), ["platformID", "productID"])
 
 
 def first_crawl_times(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """First crawl time per selected (platformID, productID)."""
     history = inputs.history(spark, folder, parts.cfg)
     selected = joins.selected_product_facts(history, parts.ranked, parts.bound)
     return aggregates.first_crawl_time(selected, ["platformID", "productID"])
 
 
 def selected_comment_provinces(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """Comment provinces of the selected products on province platforms."""
     platforms = tuple(p for p in parts.cfg.platforms if p in parts.cfg.province_platforms)
     provinces = inputs.comment_provinces(spark, folder, parts.cfg, platforms or parts.cfg.platforms)
     return joins.selected_product_facts(provinces, parts.ranked, parts.bound)
 
 
 def province_summaries(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """Province count texts per selected (platformID, productID)."""
     histogram = aggregates.province_histogram(selected_comment_provinces(spark, folder, parts), ["platformID"])
     return aggregates.province_summary(histogram, ["platformID"])
 

@@ -29,16 +29,19 @@ def _state_dir(spark: SparkSession, name: str) -> str:
 
 
 def comment_stream_first_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First comment time and distinct comments per product, kept by a stream."""
     return comments.comment_stream_first_time(
         spark, stream_path(folder, "comment_detail"), _state_dir(spark, "comment-first-time")
     )
 
 
 def province_stream_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct comments per product and province, kept by a stream."""
     return comments.province_stream_counts(
         spark, stream_path(folder, "comment_detail"), _state_dir(spark, "province-counts")
     )
 
 
 def run_status_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every run and platform, kept by a stream."""
     return runlog.run_status_stream(spark, stream_path(folder, "run_events"), _state_dir(spark, "run-status"))

@@ -22,6 +22,7 @@ from shelfrank.session import stable
 
 @dataclass
 class TopicReport:
+    """The topic job's top terms and its summary figures."""
     terms: DataFrame
     summary: dict
 

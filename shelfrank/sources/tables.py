@@ -43,6 +43,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table's Parquet data in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -21,6 +21,7 @@ STATUS_SCHEMA = (
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Run-log events of the Parquet files under ``path`` as a stream."""
     reader = spark.readStream.schema(SCHEMAS["run_events"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -28,6 +29,7 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | Non
 
 
 def status_updates(stream: DataFrame) -> DataFrame:
+    """Per-run status aggregates of a stream of events."""
     agg = stream.groupBy(*runlog.RUN_KEY).agg(*runlog.run_status_aggregates())
     return runlog.finish_run_status(agg)
 

@@ -69,3 +69,12 @@ def test_failed_platform_is_logged(spark, scratch_dir):
     log = report_runs.read_log(spark, f"{scratch_dir}/run_log")
     failed = log.where(F.col("statusValue") == STATUS_FAILED).collect()
     assert len(failed) == 1 and failed[0].platformID == 1 and failed[0].mark
+
+
+def test_command_line_report(spark, scratch_dir):
+    from shelfrank.__main__ import main
+
+    folder = data_dir("sf0.001")
+    main(["report", folder, scratch_dir, "15", "--as-of", "2027-01-01", "--run-id", "run-20270101"])
+    stored = report_runs.stored_products(spark, scratch_dir, "run-20270101")
+    assert stored.count() == jobs.all_platform_report_job(spark, folder).count()
