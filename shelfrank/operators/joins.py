@@ -132,6 +132,43 @@ def _substrings(key: Column, widths: list[int]) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
+def first_match_column(facts: DataFrame, ids: list[tuple[int, str, int]], key_col: str = "rowkey") -> Column:
+    """The first selected ID each row key contains, or null; rows are kept.
+
+    ``ids`` are (platformID, productID, ordinal) rows already on the driver
+    (a bounded selection). Same probing as ``rowkey_matches``; meant for
+    one-pass jobs that also need the unmatched rows. Reads ``_subs``, which
+    ``with_key_substrings`` adds.
+    """
+    clean = [(p, i, o) for p, i, o in ids if i]
+    if not clean:
+        return F.lit(None).cast("string")
+    hits, ordinal = _lookup_matches(clean)
+    ranked = F.array_min(F.transform(hits, lambda h: F.struct(ordinal[h].alias("o"), h.alias("h"))))["h"]
+    return F.when(F.size(hits) == 1, hits[0]).when(F.size(hits) > 1, ranked)
+
+
+def with_key_substrings(facts: DataFrame, ids: list[tuple[int, str, int]], key_col: str = "rowkey") -> DataFrame:
+    """``facts`` with ``_subs``: its key's substrings of every ID length."""
+    widths = sorted({len(i) for _, i, _ in ids if i}) or [1]
+    return facts.withColumn("_subs", _substrings(F.col(key_col), widths))
+
+
+def id_membership(ids: list[tuple[int, str]], id_col: str = "productID") -> Column:
+    """True where (platformID, ``id_col``) is one of ``ids``, as one hash-set test per platform."""
+    by_platform: dict[int, set[str]] = {}
+    for pid, product_id in ids:
+        if product_id is not None:
+            by_platform.setdefault(pid, set()).add(product_id)
+    if not by_platform:
+        return F.lit(False)
+    cases = " ".join(
+        f"WHEN platformID = {int(pid)} THEN `{id_col}` IN ({', '.join(sql_text_literal(i) for i in sorted(members))})"
+        for pid, members in sorted(by_platform.items())
+    )
+    return F.expr(f"coalesce(CASE {cases} ELSE false END, false)")
+
+
 def rowkey_matches(
     facts: DataFrame,
     ids: DataFrame,

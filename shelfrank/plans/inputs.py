@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.config import ReportConfig
+from shelfrank.functions import columns as C
 from shelfrank.operators.decode import (
     decode_comment_provinces,
     decode_comments,
@@ -62,6 +63,18 @@ def comment_provinces(spark: SparkSession, folder: str, cfg: ReportConfig, platf
     return decode_comment_provinces(raw)
 
 
+def comment_facts(spark: SparkSession, folder: str, cfg: ReportConfig, platforms) -> DataFrame:
+    """Comments with creation time, product ID and province, in one projection."""
+    raw = _side(spark, folder, "comment_detail", cfg, platforms or cfg.platforms, "creationTime")
+    return raw.selectExpr(
+        f"{C.platform_id_sql()} AS platformID",
+        "rowkey",
+        f"{C.missing_time_sql(C.quoted('creationTime'))} AS creationTime",
+        "productID",
+        "userProvince AS areaName",
+    )
+
+
 def history(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
     """Decoded crawl history of the given (or configured) platforms."""
     raw = _side(spark, folder, "crawl_history", cfg, platforms or cfg.platforms, "downloadTime")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import ReportConfig
 from shelfrank.operators import aggregates, joins
+from shelfrank.functions.columns import province_key
 from shelfrank.operators.decode import DECODED_PRODUCT_COLUMNS
 from shelfrank.plans import inputs
 
@@ -63,9 +64,66 @@ def matched_comments(spark: SparkSession, folder: str, parts: ReportParts, first
     return joins.rowkey_matches(comments, ids, first_only=first_only, ids_bound=parts.bound)
 
 
-def first_comment_times(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def comment_statistics(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """First comment times and province counts from one pass over comments.
+
+    Each comment row gets its first containment-matched selected ID (on
+    comment-time platforms) and, on province platforms, its own product ID
+    when that is selected. The row then becomes up to two tagged facts that
+    share one aggregation: ``kind`` 'time' keyed by product (min creation
+    time) and 'province' keyed by product and province (count). Both report
+    columns read this one result, so the comment table is scanned once and
+    its shuffle is reused.
+    """
+    cfg = parts.cfg
+    time_platforms = [p for p in cfg.platforms if p in cfg.comment_time_platforms]
+    province_platforms = [p for p in cfg.platforms if p in cfg.province_platforms]
+    selected = [
+        (r.platformID, r.productID, r.standardCategory, r["rank"])
+        for r in parts.ranked.where(F.col("productID").isNotNull())
+        .select("platformID", "productID", "standardCategory", "rank")
+        .collect()
+    ]
+    position = {c: i + 1 for i, c in enumerate(cfg.categories)}
+    ordered = [
+        (p, i, position.get(c, 0) * 1_000_000 + k) for p, i, c, k in selected if p in time_platforms and i != ""
+    ]
+    members = [(p, i) for p, i, _, _ in selected if p in province_platforms]
+    comments = inputs.comment_facts(spark, folder, cfg, tuple(sorted(set(time_platforms) | set(province_platforms))))
+    rows = joins.with_key_substrings(comments, ordered)
+    rows = rows.select(
+        "platformID",
+        "creationTime",
+        province_key("areaName").alias("province"),
+        joins.first_match_column(rows, ordered).alias("_match"),
+        F.when(joins.id_membership(members), F.col("productID")).alias("_own"),
+    )
+    no_province = F.lit(None).cast("string")
+    facts = F.filter(
+        F.array(
+            F.when(
+                F.col("_match").isNotNull(),
+                F.struct(F.lit("time").alias("kind"), F.col("_match").alias("productID"), no_province.alias("province")),
+            ),
+            F.when(
+                F.col("_own").isNotNull(),
+                F.struct(F.lit("province").alias("kind"), F.col("_own").alias("productID"), F.col("province").alias("province")),
+            ),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    tagged = rows.select("platformID", "creationTime", F.explode(facts).alias("f")).select(
+        "f.kind", "platformID", "f.productID", "f.province", "creationTime"
+    )
+    return tagged.groupBy("kind", "platformID", "productID", "province").agg(
+        F.min("creationTime").alias("first_comment_time"), F.count(F.lit(1)).alias("comments")
+    )
+
+
+def first_comment_times(spark: SparkSession, folder: str, parts: ReportParts, stats: DataFrame | None = None) -> DataFrame:
     """First matched comment time per (platformID, productID)."""
-    return aggregates.first_comment_time(matched_comments(spark, folder, parts), ["platformID", "productID"])
+    stats = stats if stats is not None else comment_statistics(spark, folder, parts)
+    return stats.where(F.col("kind") == "time").select("platformID", "productID", "first_comment_time")
 
 
 def first_crawl_times(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
@@ -82,49 +140,69 @@ def selected_comment_provinces(spark: SparkSession, folder: str, parts: ReportPa
     return joins.selected_product_facts(provinces, parts.ranked, parts.bound)
 
 
-def province_summaries(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def province_summaries(spark: SparkSession, folder: str, parts: ReportParts, stats: DataFrame | None = None) -> DataFrame:
     """Province count texts per selected (platformID, productID)."""
-    histogram = aggregates.province_histogram(selected_comment_provinces(spark, folder, parts), ["platformID"])
+    stats = stats if stats is not None else comment_statistics(spark, folder, parts)
+    histogram = stats.where(F.col("kind") == "province").select("platformID", "productID", "province", "comments")
     return aggregates.province_summary(histogram, ["platformID"])
 
 
-def listing_time(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
-    """Estimated first-listed time per (platformID, productID).
+def product_comments(stats: DataFrame) -> DataFrame:
+    """(platformID, productID, first_comment_time, userProvince) from the comment statistics.
 
-    On comment-time platforms: the first comment time, else the first crawl
-    time (a fallback, not the smaller of the two). Elsewhere: the first
-    crawl time. Null when neither exists.
+    One aggregation folds both kinds of facts into one row per product, so
+    the report joins the comment results once and reads the comments once.
+    The province list per product is bounded by its distinct provinces.
+    """
+    province_entries = F.collect_list(
+        F.when(F.col("kind") == "province", F.struct("province", "comments"))
+    )
+    text = F.array_join(
+        F.transform(F.array_sort(province_entries), lambda e: F.concat(e["province"], F.lit(":"), e["comments"].cast("string"))),
+        ",",
+    )
+    has_provinces = F.max(F.when(F.col("kind") == "province", F.lit(1))).isNotNull()
+    return stats.groupBy("platformID", "productID").agg(
+        F.min(F.when(F.col("kind") == "time", F.col("first_comment_time"))).alias("first_comment_time"),
+        F.when(has_provinces, text).alias("userProvince"),
+    )
+
+
+def enrichment(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """(platformID, productID, productSalesTime, userProvince) per selected product.
+
+    On comment-time platforms the listing time is the first comment time,
+    else the first crawl time (a fallback, not the smaller of the two).
+    Elsewhere it is the first crawl time. Null when neither exists.
     """
     cfg = parts.cfg
     comment_platforms = [p for p in cfg.platforms if p in cfg.comment_time_platforms]
-    base = selected_ids(parts)
-    crawl = first_crawl_times(spark, folder, parts)
-    out = base.join(crawl, on=["platformID", "productID"], how="left")
-    if comment_platforms:
-        comment = first_comment_times(spark, folder, parts)
-        out = out.join(comment, on=["platformID", "productID"], how="left")
-        prefers_comment = F.col("platformID").isin(comment_platforms)
-        time = F.when(prefers_comment, F.coalesce("first_comment_time", "first_crawl_time")).otherwise(
-            F.col("first_crawl_time")
-        )
+    keys = ["platformID", "productID"]
+    out = selected_ids(parts).join(first_crawl_times(spark, folder, parts), on=keys, how="left")
+    if comment_platforms or any(p in cfg.province_platforms for p in cfg.platforms):
+        out = out.join(product_comments(comment_statistics(spark, folder, parts)), on=keys, how="left")
     else:
-        time = F.col("first_crawl_time")
-    return out.select("platformID", "productID", time.alias("productSalesTime"))
+        out = out.withColumn("first_comment_time", F.lit(None).cast("string")).withColumn(
+            "userProvince", F.lit(None).cast("string")
+        )
+    prefers_comment = F.col("platformID").isin(comment_platforms) if comment_platforms else F.lit(False)
+    time = F.when(prefers_comment, F.coalesce("first_comment_time", "first_crawl_time")).otherwise(
+        F.col("first_crawl_time")
+    )
+    return out.select("platformID", "productID", time.alias("productSalesTime"), "userProvince")
+
+
+def listing_time(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+    """Estimated first-listed time per (platformID, productID)."""
+    return enrichment(spark, folder, parts).select("platformID", "productID", "productSalesTime")
 
 
 def report_products(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
     """The product table of a run: ranked rows, listing time and provinces."""
-    cfg = parts.cfg
     ranked = parts.ranked
     cols = [c for c in ranked.columns if c not in ("metric", "rank")]
     rows = ranked.select(*cols, "rank")
-    times = listing_time(spark, folder, parts)
-    out = rows.join(times, on=["platformID", "productID"], how="left")
-    if any(p in cfg.province_platforms for p in cfg.platforms):
-        prov = province_summaries(spark, folder, parts).where(F.col("platformID").isin(list(cfg.province_platforms)))
-        out = out.join(prov, on=["platformID", "productID"], how="left")
-    else:
-        out = out.withColumn("userProvince", F.lit(None).cast("string"))
+    out = rows.join(enrichment(spark, folder, parts), on=["platformID", "productID"], how="left")
     return out.select(*cols, *REPORT_TAIL)
 
 
