@@ -132,26 +132,25 @@ def _substrings(key: Column, widths: list[int]) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
-def first_match_column(facts: DataFrame, ids: list[tuple[int, str, int]], key_col: str = "rowkey") -> Column:
-    """The first selected ID each row key contains, or null; rows are kept.
+def with_first_match(
+    facts: DataFrame, ids: list[tuple[int, str, int]], out: str, key_col: str = "rowkey"
+) -> DataFrame:
+    """``facts`` plus ``out``: the first selected ID its row key contains, or null.
 
     ``ids`` are (platformID, productID, ordinal) rows already on the driver
-    (a bounded selection). Same probing as ``rowkey_matches``; meant for
-    one-pass jobs that also need the unmatched rows. Reads ``_subs``, which
-    ``with_key_substrings`` adds.
+    (a bounded selection). Same probing as ``rowkey_matches``, but every row
+    is kept, for one-pass jobs that also need the unmatched rows. The hits
+    are computed once, in their own projection, and then read.
     """
     clean = [(p, i, o) for p, i, o in ids if i]
     if not clean:
-        return F.lit(None).cast("string")
+        return facts.withColumn(out, F.lit(None).cast("string"))
+    widths = sorted({len(i) for _, i, _ in clean})
     hits, ordinal = _lookup_matches(clean)
-    ranked = F.array_min(F.transform(hits, lambda h: F.struct(ordinal[h].alias("o"), h.alias("h"))))["h"]
-    return F.when(F.size(hits) == 1, hits[0]).when(F.size(hits) > 1, ranked)
-
-
-def with_key_substrings(facts: DataFrame, ids: list[tuple[int, str, int]], key_col: str = "rowkey") -> DataFrame:
-    """``facts`` with ``_subs``: its key's substrings of every ID length."""
-    widths = sorted({len(i) for _, i, _ in ids if i}) or [1]
-    return facts.withColumn("_subs", _substrings(F.col(key_col), widths))
+    with_hits = facts.withColumn("_subs", _substrings(F.col(key_col), widths)).withColumn("_hits", hits).drop("_subs")
+    ranked = F.array_min(F.transform("_hits", lambda h: F.struct(ordinal[h].alias("o"), h.alias("h"))))["h"]
+    first = F.when(F.size("_hits") == 1, F.col("_hits")[0]).when(F.size("_hits") > 1, ranked)
+    return with_hits.withColumn(out, first).drop("_hits")
 
 
 def id_membership(ids: list[tuple[int, str]], id_col: str = "productID") -> Column:

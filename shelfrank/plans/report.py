@@ -90,12 +90,11 @@ def comment_statistics(spark: SparkSession, folder: str, parts: ReportParts) ->
     ]
     members = [(p, i) for p, i, _, _ in selected if p in province_platforms]
     comments = inputs.comment_facts(spark, folder, cfg, tuple(sorted(set(time_platforms) | set(province_platforms))))
-    rows = joins.with_key_substrings(comments, ordered)
-    rows = rows.select(
+    rows = joins.with_first_match(comments, ordered, "_match").select(
         "platformID",
         "creationTime",
         province_key("areaName").alias("province"),
-        joins.first_match_column(rows, ordered).alias("_match"),
+        "_match",
         F.when(joins.id_membership(members), F.col("productID")).alias("_own"),
     )
     no_province = F.lit(None).cast("string")
