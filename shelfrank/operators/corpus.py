@@ -113,7 +113,7 @@ def corpus_summary(documents: DataFrame, vocabulary: DataFrame, term_counts: Dat
     """Documents, vocabulary size, distinct-term total and true token total.
 
     ``tokens`` is the sum over documents of distinct vocabulary terms
-    present (the figure older tooling reported); ``token_total`` is the sum
+    present (the usual "tokens" figure of such reports); ``token_total`` is the sum
     of all vocabulary-term counts.
     """
     vocab_size = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
