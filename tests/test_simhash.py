@@ -197,3 +197,15 @@ def test_approx_pairs_are_true_pairs_with_recall(spark):
     got = [tuple(r) for r in simhash_jobs.approx_near_duplicates_job(spark, folder).collect()]
     assert len(got) == len(set(got)) and set(got) <= set(truth)
     assert len(set(got)) >= 0.95 * len(truth)
+
+
+def test_pairs_at_extreme_fingerprints(spark):
+    values = [0, 1, -(1 << 63), (1 << 63) - 1, 3, -(1 << 63) + 1]
+    df = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
+    got = sorted(tuple(r) for r in simhash.fingerprint_pairs(df, 3).collect())
+    expected = sorted(
+        (a, b, bin((a ^ b) & MASK).count("1"))
+        for a in values for b in values
+        if a < b and bin((a ^ b) & MASK).count("1") <= 3
+    )
+    assert got == expected
