@@ -57,6 +57,8 @@ def test_run_report_stores_rows_and_logs_status(spark, scratch_dir):
     seen = {(r.platformID, r.statusValue) for r in log.collect()}
     for p in (1, 2, 3):
         assert {(p, STATUS_SUBMITTED), (p, STATUS_RUNNING), (p, STATUS_FINISHED)} <= seen
+    quarantine = spark.read.parquet(f"{scratch_dir}/product_quarantine")
+    assert set(quarantine.columns) >= {"rowkey", "field", "value", "sparkID", "platformID"}
     # Running again replaces the run's partitions instead of adding rows.
     report_runs.run_report(spark, folder, scratch_dir, jobs.STANDARD_RUN, (2,))
     assert report_runs.stored_products(spark, scratch_dir, jobs.STANDARD_RUN.run_id).count() == expected.count()
