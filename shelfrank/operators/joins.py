@@ -222,7 +222,7 @@ def _rowkey_matches_by_join(base: DataFrame, ids: DataFrame, first_only: bool, k
     cols = base.columns
     probes = base.select(*cols, F.explode(_substrings(F.col(key_col), widths)).alias("productID"))
     if not first_only:
-        return probes.join(ids.select("platformID", "productID"), on=["platformID", "productID"]).select(
+        return probes.join(ids.select("platformID", "productID").distinct(), on=["platformID", "productID"]).select(
             *cols, "productID"
         )
     numbered = base.withColumn("_row", F.monotonically_increasing_id())
