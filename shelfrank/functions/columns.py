@@ -1,8 +1,10 @@
-"""Column expressions for decoding crawled text fields.
+"""Rules for decoding crawled text fields, as Spark SQL expressions.
 
-Every crawled shop field is nullable text. These helpers turn that text into
-typed values with built-in Spark expressions only, so decoding stays inside
-whole-stage code generation and never leaves the JVM.
+Every crawled shop field is nullable text. Each rule below is written once,
+as SQL expression text over a column reference, so a wide projection is
+built with one call into the JVM per column rather than one per function;
+the ``Column`` helpers wrap the same text for DataFrame code. Everything is
+a built-in expression and stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -18,18 +20,6 @@ _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 _DIGITS_TEXT = r"\A[0-9]+\z"
 
 
-def col_of(c: str | Column) -> Column:
-    """A column from a name or a column."""
-    return F.col(c) if isinstance(c, str) else c
-
-
-# --- the same rules as SQL text ------------------------------------------
-#
-# Building a projection from Column objects costs one call into the JVM per
-# function; a wide decoding projection then spends seconds on the driver
-# before any work starts. The text forms below build the whole projection
-# as SQL expressions that the JVM parses in one call per column.
-
 def _sql_regex(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\") + "'"
 
@@ -40,103 +30,106 @@ def quoted(name: str) -> str:
 
 
 def blank_number_sql(c: str) -> str:
-    """SQL: the text is null, '' or 'null'."""
+    """SQL: the text is null, '' or 'null' (it decodes to zero)."""
     return f"({c} IS NULL OR {c} = '' OR {c} = 'null')"
 
 
 def malformed_int_sql(c: str) -> str:
-    """SQL: non-blank text that is not a 32-bit signed integer."""
+    """SQL: non-blank text that is not a signed ASCII integer fitting 32 bits."""
     well_formed = f"({c} RLIKE {_sql_regex(_INT_TEXT)} AND try_cast({c} AS INT) IS NOT NULL)"
     return f"(NOT {blank_number_sql(c)} AND NOT {well_formed})"
 
 
 def malformed_decimal_sql(c: str) -> str:
-    """SQL: non-blank text that is not a signed decimal number."""
+    """SQL: non-blank text that is not a signed ASCII decimal number."""
     return f"(NOT {blank_number_sql(c)} AND NOT {c} RLIKE {_sql_regex(_DECIMAL_TEXT)})"
 
 
 def blank_to_zero_int_sql(c: str) -> str:
-    """SQL: 0 for blank text, else the integer value."""
+    """SQL: 0 for blank text, else the integer value.
+
+    Callers drop malformed text first; what is left always casts, so
+    ``try_cast`` never hides an error here.
+    """
     return f"CASE WHEN {blank_number_sql(c)} THEN 0 ELSE try_cast({c} AS INT) END"
 
 
 def blank_to_zero_double_sql(c: str) -> str:
-    """SQL: 0.0 for blank text, else the decimal value."""
+    """SQL: 0.0 for blank text, else the decimal value as a double."""
     return f"CASE WHEN {blank_number_sql(c)} THEN CAST(0.0 AS DOUBLE) ELSE try_cast({c} AS DOUBLE) END"
 
 
 def digits_or_zero_sql(c: str) -> str:
-    """SQL: the value of all-digit text fitting an int, else 0."""
+    """SQL: the value when the whole text is ASCII digits fitting an int, else 0."""
     return f"CASE WHEN {c} RLIKE {_sql_regex(_DIGITS_TEXT)} THEN coalesce(try_cast({c} AS INT), 0) ELSE 0 END"
 
 
 def missing_time_sql(c: str) -> str:
-    """SQL: the missing-time text for null or '', else the text."""
+    """SQL: the missing-time text for null or '', else the text unchanged."""
     return f"coalesce(nullif({c}, ''), '{MISSING_TIME}')"
 
 
 def platform_id_sql(c: str = "`platform`") -> str:
-    """SQL: platform ID of a source table prefix."""
+    """SQL: platform ID of a source table prefix (TM 1, JD 2, FS 3), else null."""
     cases = " ".join(f"WHEN '{prefix}' THEN {pid}" for prefix, pid in PLATFORM_IDS.items())
     return f"CAST(CASE {c} {cases} END AS INT)"
 
 
-def is_blank_number(c: str | Column) -> Column:
-    """True for text that decodes to zero: null, '' or the text 'null'."""
-    c = col_of(c)
-    return c.isNull() | (c == "") | (c == "null")
+def province_key_sql(c: str) -> str:
+    """SQL: the province used for counting; null and '' count as the text 'null'."""
+    return f"coalesce(nullif({c}, ''), 'null')"
 
 
-def is_malformed_int(c: str | Column) -> Column:
-    """Non-blank text that is not a signed ASCII integer fitting 32 bits."""
-    c = col_of(c)
-    well_formed = c.rlike(_INT_TEXT) & c.try_cast("int").isNotNull()
-    return ~is_blank_number(c) & ~well_formed
+def true_flag_sql(c: str) -> str:
+    """SQL: exactly the text 'true'; null and other spellings are not true."""
+    return f"({c} <=> 'true')"
 
 
-def is_malformed_decimal(c: str | Column) -> Column:
-    """Non-blank text that is not a signed ASCII decimal number."""
-    c = col_of(c)
-    return ~is_blank_number(c) & ~c.rlike(_DECIMAL_TEXT)
+# --- the same rules as Column objects, for DataFrame code -----------------
 
+def blank_to_zero_int(name: str) -> Column:
+    """0 for blank text in column ``name``, else its integer value."""
+    return F.expr(blank_to_zero_int_sql(quoted(name)))
 
-def blank_to_zero_int(c: str | Column) -> Column:
-    """Null, '' or 'null' give 0, otherwise the integer value.
 
-    Callers drop malformed text first (see ``is_malformed_int``); what is
-    left always casts, so ``try_cast`` never hides an error here.
-    """
-    c = col_of(c)
-    return F.when(is_blank_number(c), F.lit(0)).otherwise(c.try_cast("int"))
+def blank_to_zero_double(name: str) -> Column:
+    """0.0 for blank text in column ``name``, else its decimal value."""
+    return F.expr(blank_to_zero_double_sql(quoted(name)))
+
+
+def digits_or_zero(name: str) -> Column:
+    """The value of all-digit text in column ``name`` fitting an int, else 0."""
+    return F.expr(digits_or_zero_sql(quoted(name)))
 
 
-def blank_to_zero_double(c: str | Column) -> Column:
-    """Null, '' or 'null' give 0.0, otherwise the decimal value as a double."""
-    c = col_of(c)
-    return F.when(is_blank_number(c), F.lit(0.0)).otherwise(c.try_cast("double"))
+def is_malformed_int(name: str) -> Column:
+    """Non-blank text in column ``name`` that is not a 32-bit signed integer."""
+    return F.expr(malformed_int_sql(quoted(name)))
 
 
-def digits_or_zero(c: str | Column) -> Column:
-    """The value when the whole text is ASCII digits fitting an int, else 0."""
-    c = col_of(c)
-    return F.when(c.rlike(_DIGITS_TEXT), F.coalesce(c.try_cast("int"), F.lit(0))).otherwise(
-        F.lit(0)
-    )
+def is_malformed_decimal(name: str) -> Column:
+    """Non-blank text in column ``name`` that is not a signed decimal number."""
+    return F.expr(malformed_decimal_sql(quoted(name)))
 
 
-def with_missing_time(c: str | Column) -> Column:
-    """Null or '' become the missing-time text; any other text is kept."""
-    c = col_of(c)
-    return F.coalesce(F.nullif(c, F.lit("")), F.lit(MISSING_TIME))
+def with_missing_time(name: str) -> Column:
+    """Column ``name`` with the missing-time text for null or ''."""
+    return F.expr(missing_time_sql(quoted(name)))
 
 
-def platform_id(c: str | Column = "platform") -> Column:
-    """Platform ID of a source table prefix (TM 1, JD 2, FS 3), else null."""
-    c = col_of(c)
-    expr = None
-    for prefix, pid in PLATFORM_IDS.items():
-        expr = (F.when(c == prefix, F.lit(pid)) if expr is None else expr.when(c == prefix, F.lit(pid)))
-    return expr.cast("int")
+def platform_id(name: str = "platform") -> Column:
+    """Platform ID of the source table prefix in column ``name``."""
+    return F.expr(platform_id_sql(quoted(name)))
+
+
+def province_key(name: str) -> Column:
+    """Province of column ``name`` for counting; null and '' become 'null'."""
+    return F.expr(province_key_sql(quoted(name)))
+
+
+def is_true_flag(name: str) -> Column:
+    """Column ``name`` is exactly the text 'true'."""
+    return F.expr(true_flag_sql(quoted(name)))
 
 
 def platform_prefix(platform_ids: int | list[int] | tuple[int, ...]) -> list[str]:
@@ -144,14 +137,3 @@ def platform_prefix(platform_ids: int | list[int] | tuple[int, ...]) -> list[str
     ids = [platform_ids] if isinstance(platform_ids, int) else list(platform_ids)
     by_id = {v: k for k, v in PLATFORM_IDS.items()}
     return [by_id[i] for i in ids if i in by_id]
-
-
-def province_key(c: str | Column) -> Column:
-    """Province used for counting: null and '' count as the text 'null'."""
-    c = col_of(c)
-    return F.coalesce(F.nullif(c, F.lit("")), F.lit("null"))
-
-
-def is_true_flag(c: str | Column) -> Column:
-    """Exactly the text 'true'; null and other spellings are not true."""
-    return col_of(c).eqNullSafe("true")
