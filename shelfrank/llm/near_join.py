@@ -35,7 +35,7 @@ WIDTH = 5
 PERCENT = 80
 
 # Shingle hashes kept in memory before they are dealt out.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 # Bytes of a shingle hash that travel.
 HASH_BYTES = 6
 # Nodes in a block of the product, and columns multiplied at a time.
@@ -133,8 +133,8 @@ def _incidence(docs: DataFrame, width: int, blocks: int) -> DataFrame:
     )
 
 
-def _shared_columns(block: pa.Table) -> pa.Table:
-    """A block's columns with two nodes or more, regrouped by node.
+def _shared_columns(block: pa.Table, homes: int) -> pa.Table:
+    """A block's columns with two nodes or more, dealt out by node to ``homes``.
 
     A column's ``df`` is the number of nodes that it holds.
     """
@@ -160,50 +160,52 @@ def _shared_columns(block: pa.Table) -> pa.Table:
     df = df[column] if len(column) else df
     keep = df > 1
     nodes, sizes, hashes, df = nodes[keep], sizes[keep], hashes[keep], df[keep]
-    order = np.argsort(nodes, kind="stable")
-    nodes, sizes, hashes, df = nodes[order], sizes[order], hashes[order], df[order]
-    starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if len(nodes) else np.zeros(0, np.int64)
-    ends = np.r_[starts[1:], len(nodes)].astype(np.int64) if len(starts) else starts
+    home = nodes.view(np.uint64) % np.uint64(homes)
+    order = np.argsort(home, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(order) else []
+    packed = lambda values, kind: pa.array([values[x].astype(kind).tobytes() for x in parts], pa.binary())
     return pa.table(
         {
-            "node": pa.array(nodes[starts], pa.int64()),
-            "size": pa.array(sizes[starts].astype(np.int64), pa.int64()),
-            "shared": pa.array(ends - starts, pa.int64()),
-            "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            "df": pa.array([df[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)], pa.binary()),
+            "home": pa.array([int(home[x[0]]) for x in parts], pa.int32()),
+            "nodes": packed(nodes, np.int64),
+            "sizes": packed(sizes, np.uint32),
+            "hashes": packed(hashes, np.uint64),
+            "df": packed(df, np.uint32),
         }
     )
 
 
+def _sets(home: pa.Table, percent: int) -> pa.Table:
+    """The sets of a home's nodes that share enough shingles to have a partner."""
+    joined = lambda name, kind: np.frombuffer(b"".join(home.column(name).to_pylist()), kind)
+    nodes, sizes, hashes, df = (joined(*x) for x in (("nodes", np.int64), ("sizes", np.uint32), ("hashes", np.uint64), ("df", np.uint32)))
+    order = np.argsort(nodes, kind="stable")
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1):
+        size = int(sizes[part[0]])
+        if len(part) >= _least_overlap(size, percent):
+            own = hashes[part]
+            reach = len(part) - _least_overlap(size, percent) + 1
+            prefix = own[np.lexsort((own, df[part]))[:reach]].astype(np.int64)
+            rows.append({"node": int(nodes[part[0]]), "size": size, "hashes": np.sort(own).tobytes(), "prefix": prefix.tolist()})
+    return pa.Table.from_pylist(
+        rows, pa.schema([("node", pa.int64()), ("size", pa.int64()), ("hashes", pa.binary()), ("prefix", pa.list_(pa.int64()))])
+    )
+
+
 def candidate_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """(node, size, hashes, prefix) of the nodes that can have a partner.
 
     ``hashes`` are the node's shared shingles, sorted, and ``prefix`` those
     of its rarest shingles in which it must meet any partner.
     """
-    entries = _incidence(docs, width, partitions(docs.sparkSession))
-    shared = entries.groupBy("block").applyInArrow(
-        _shared_columns, "node long, size long, shared long, hashes binary, df binary"
-    )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for node, size, parts in zip(batch["node"], batch["size"], batch["parts"]):
-                hashes = np.concatenate([np.frombuffer(x["hashes"], np.uint64) for x in parts])
-                df = np.concatenate([np.frombuffer(x["df"], np.uint32) for x in parts])
-                alone = size - len(hashes)
-                reach = size - _least_overlap(size, percent) + 1 - alone
-                prefix = hashes[np.lexsort((hashes, df))[:reach]]
-                rows.append((node, size, np.sort(hashes).tobytes(), prefix.astype(np.int64).tolist()))
-            yield pd.DataFrame(rows, columns=["node", "size", "hashes", "prefix"])
-
+    blocks = partitions(docs.sparkSession)
     return (
-        shared.groupBy("node", "size")
-        .agg(F.sum("shared").alias("shared"), F.collect_list(F.struct("hashes", "df")).alias("parts"))
-        .where(F.col("shared") * 100 >= F.col("size") * percent)
-        .select("node", "size", "parts")
-        .mapInPandas(run, "node long, size long, hashes binary, prefix array<long>")
+        _incidence(docs, width, blocks)
+        .groupBy("block")
+        .applyInArrow(lambda x: _shared_columns(x, blocks), "home int, nodes binary, sizes binary, hashes binary, df binary")
+        .groupBy("home")
+        .applyInArrow(lambda x: _sets(x, percent), "node long, size long, hashes binary, prefix array<long>")
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,8 @@ from shelfrank.session import stable
 LENGTH = 4096
 END = 2
 TOKENIZER = "word_bpe_49k.json"
+# A full stop or comma that ends a word; the tokenizer splits there.
+WORD_END = re.compile(r"(?<=[^\W\d_])([.,]) ")
 # Pieces in a group, about.
 GROUP = 20_000
 
@@ -40,7 +43,7 @@ class ChunkTokens(dict):
     word. The chunks of the last ``LIMIT`` misses stay at hand.
     """
 
-    LIMIT = 700_000
+    LIMIT = 200_000
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -52,13 +55,18 @@ class ChunkTokens(dict):
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.older: dict[str, bytes] = {}
 
+    @staticmethod
+    def _chunks(text: str) -> list[str]:
+        """The text's chunks, made alike where the tokenizer sees no difference."""
+        text = text.replace("\n", " ")
+        if "<|" not in text:
+            text = text.encode().lower().decode()
+        return WORD_END.sub(r" \1 ", text).split(" ")
+
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, chunks: list[str]) -> None:
-        if len(self) > self.LIMIT:
-            self.older = dict(self)
-            self.clear()
         known = [x for x in chunks if x in self.older]
         self.update((x, self.older[x]) for x in known)
         new = [x for x in chunks if x not in self.older] if known else chunks
@@ -76,11 +84,12 @@ class ChunkTokens(dict):
     def of(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         for start in range(0, len(texts), 200):
-            split = [text.replace("\n", " ").split(" ") for text in texts[start : start + 200]]
+            if len(self) > self.LIMIT:
+                self.older = dict(self)
+                self.clear()
+            split = [self._chunks(text) for text in texts[start : start + 200]]
             if new := set().union(*split).difference(self):
                 self._learn(list(new))
-                if missing := set().union(*split).difference(self):
-                    self._learn(list(missing))
             for chunks in split:
                 yield np.frombuffer(b"".join(map(self.__getitem__, chunks)), np.uint32)
 

@@ -21,7 +21,7 @@ class WordHashes(dict):
     memory stays bounded whatever the vocabulary.
     """
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
