@@ -49,7 +49,9 @@ def clean_corpus(docs: DataFrame, pattern: str = CLEANING_PATTERN, replacement:
 
 def tokenize_corpus(cleaned: DataFrame) -> DataFrame:
     """Lower-case and split on runs of white space; empty tokens dropped."""
-    pieces = F.split(F.lower(F.col("clean_text")), TOKEN_SEPARATORS)
+    # Two letters whose full lower-case form differs from the simple one.
+    simple = F.translate("clean_text", "\u0130\u03a3", "i\u03c3")
+    pieces = F.split(F.lower(simple), TOKEN_SEPARATORS)
     return cleaned.select(*DOC_KEY, F.filter(pieces, lambda t: t != F.lit("")).alias("tokens"))
 
 

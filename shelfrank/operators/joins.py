@@ -67,6 +67,10 @@ def selected_product_facts(facts: DataFrame, selected: DataFrame, selected_bound
     return semi_join(facts, selected, ["platformID", "productID"], selected_bound)
 
 
+# More than any rank, a 32-bit number: position * RANK_SPAN + rank orders by the pair.
+RANK_SPAN = 1 << 32
+
+
 def ordered_selected_ids(ranked: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
     """Selected IDs in report order: category position, then rank.
 
@@ -76,7 +80,7 @@ def ordered_selected_ids(ranked: DataFrame, categories: tuple[str, ...] = CATEGO
     position = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("standardCategory"))
     return (
         ranked.where(F.col("productID").isNotNull() & (F.col("productID") != ""))
-        .select("platformID", "productID", (position * F.lit(1_000_000) + F.col("rank")).alias("ordinal"))
+        .select("platformID", "productID", (position * F.lit(RANK_SPAN) + F.col("rank")).alias("ordinal"))
         .groupBy("platformID", "productID")
         .agg(F.min("ordinal").alias("ordinal"))
     )

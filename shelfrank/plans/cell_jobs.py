@@ -12,8 +12,17 @@ STANDARD_BOUND_MS = 1796083200000
 
 
 def wide_table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per row key with the newest value of each crawl-table cell."""
-    return cells.wide_table_scan(read_table(spark, folder, "wide_cells"))
+    """One row per row key with the newest value of each crawl-table cell.
+
+    Two cells differ only in the case of their names. The result belongs to a
+    session of its own in which column names are case-sensitive, so that it
+    can be stored with both.
+    """
+    session = spark.newSession()
+    for setting in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(setting, spark.conf.get(setting))
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return cells.wide_table_scan(read_table(session, folder, "wide_cells"))
 
 
 def cell_filter_scan_job(spark: SparkSession, folder: str, bound: int = STANDARD_BOUND_MS) -> DataFrame:

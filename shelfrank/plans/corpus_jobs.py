@@ -16,6 +16,9 @@ from shelfrank.operators import corpus, topics
 from shelfrank.session import require_checkpoint_dir, stable
 from shelfrank.sources.tables import read_table
 
+# Partitions of a topic model's training data; more for a larger corpus.
+TRAINING_PARTITIONS = 16
+
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The review lines table."""
@@ -76,18 +79,13 @@ def corpus_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.corpus_summary(prepared.documents, prepared.vocabulary, counts)
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = corpus.DOC_KEY) -> DataFrame:
-    """Spread a small input over all cores before iterative training.
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS, keys: tuple[str, ...] = corpus.DOC_KEY) -> DataFrame:
+    """Deal documents out by key, in key order, before iterative training.
 
-    Training passes over the vectors once per iteration, so a corpus read
-    from a few files would leave most cores idle (at sf0.1, one partition
-    fits in 11 s, eight in 4 s). Partitioning by document key is
-    deterministic; inputs with enough partitions keep theirs.
+    Training depends on the partitions and on the row order in them. Both
+    follow from the documents and ``partitions`` only, not from the machine.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 @dataclass

@@ -52,10 +52,11 @@ def legacy_platform_report(
     cols = [c for c in parts.ranked.columns if c not in ("metric", "rank")]
     rows = parts.ranked.select(*cols, "rank", F.lit(None).cast("string").alias("productSalesTime"))
 
-    comments = inputs.comments(spark, folder, parts.cfg)
-    rows = joins.overwrite_by_key(
-        rows, _prefix_times(comments, parts, "creationTime", "rowkey"), keys, "productSalesTime", "first_time"
-    )
+    if platform in cfg.comment_time_platforms:
+        comments = inputs.comments(spark, folder, parts.cfg)
+        rows = joins.overwrite_by_key(
+            rows, _prefix_times(comments, parts, "creationTime", "rowkey"), keys, "productSalesTime", "first_time"
+        )
     history = inputs.history(spark, folder, parts.cfg)
     crawl = _prefix_times(history.drop("productID"), parts, "downloadTime", "rowKey")
     upd = crawl.select(*keys, F.col("first_time").alias("_new"))

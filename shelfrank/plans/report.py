@@ -86,7 +86,7 @@ def comment_statistics(spark: SparkSession, folder: str, parts: ReportParts) ->
     ]
     position = {c: i + 1 for i, c in enumerate(cfg.categories)}
     ordered = [
-        (p, i, position.get(c, 0) * 1_000_000 + k) for p, i, c, k in selected if p in time_platforms and i != ""
+        (p, i, position.get(c, 0) * joins.RANK_SPAN + k) for p, i, c, k in selected if p in time_platforms and i != ""
     ]
     members = [(p, i) for p, i, _, _ in selected if p in province_platforms]
     comments = inputs.comment_facts(spark, folder, cfg, tuple(sorted(set(time_platforms) | set(province_platforms))))

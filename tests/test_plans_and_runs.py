@@ -80,3 +80,11 @@ def test_command_line_report(spark, scratch_dir):
     main(["report", folder, scratch_dir, "15", "--as-of", "2027-01-01", "--run-id", "run-20270101"])
     stored = report_runs.stored_products(spark, scratch_dir, "run-20270101")
     assert stored.count() == jobs.all_platform_report_job(spark, folder).count()
+
+
+def test_empty_redo_clears_old_rows(spark, scratch_dir):
+    rows = spark.createDataFrame([("r", 1, "a"), ("r", 2, "b")], "sparkID string, platformID int, productID string")
+    for platform in (1, 2):
+        report_runs.replace_partition(rows.where(f"platformID = {platform}"), f"{scratch_dir}/t", "r", platform)
+    report_runs.replace_partition(rows.limit(0), f"{scratch_dir}/t", "r", 1)
+    assert [x.productID for x in spark.read.parquet(f"{scratch_dir}/t").collect()] == ["b"]

@@ -95,3 +95,11 @@ def test_cell_versions_bounds_and_odd_values(spark):
     assert kept == {"r1": bound, "r4": None, "r5": -5}
     values = {r.rowkey: r["values"] for r in cells.row_cell_values(df).collect()}
     assert values["r3"] == ["��ok"]
+
+
+def test_wide_table_can_be_stored(spark, scratch_dir):
+    scan = cell_jobs.wide_table_scan_job(spark, data_dir("sf0.001"))
+    scan.write.parquet(f"{scratch_dir}/wide")
+    stored = scan.sparkSession.read.parquet(f"{scratch_dir}/wide")
+    assert {"downloadTime", "DownloadTime"} <= set(stored.columns)
+    assert stored.where("DownloadTime is not null").count() > 0
