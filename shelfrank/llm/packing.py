@@ -43,7 +43,7 @@ class ChunkTokens(dict):
     word. The chunks of the last ``LIMIT`` misses stay at hand.
     """
 
-    LIMIT = 200_000
+    LIMIT = 400_000
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -83,11 +83,11 @@ class ChunkTokens(dict):
 
     def of(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
-        for start in range(0, len(texts), 200):
+        for start in range(0, len(texts), 500):
             if len(self) > self.LIMIT:
                 self.older = dict(self)
                 self.clear()
-            split = [self._chunks(text) for text in texts[start : start + 200]]
+            split = [self._chunks(text) for text in texts[start : start + 500]]
             if new := set().union(*split).difference(self):
                 self._learn(list(new))
             for chunks in split:
