@@ -1,7 +1,7 @@
 """Command line: run the report, resume a run, or run the topic job.
 
     python -m shelfrank report TABLES OUT [DAYS] [--run-id ID] [--as-of YYYY-MM-DD]
-    python -m shelfrank restart TABLES OUT --run-id ID [--as-of YYYY-MM-DD]
+    python -m shelfrank restart TABLES OUT --run-id ID
     python -m shelfrank topics TEXT_FILES OUT [--algorithm em|online]
 
 TABLES is a folder of the crawl tables (Parquet), OUT a shared output folder.
@@ -34,9 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     res = sub.add_parser("restart", help="redo the platforms of a run that did not finish")
     res.add_argument("tables")
     res.add_argument("out")
-    res.add_argument("days", nargs="?", type=int, default=15)
     res.add_argument("--run-id", required=True)
-    res.add_argument("--as-of", default=None)
     top = sub.add_parser("topics", help="prepare a text corpus and fit topics")
     top.add_argument("text_files")
     top.add_argument("out")
@@ -44,13 +42,14 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.command in ("report", "restart"):
+    if args.command == "report":
         as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
         cfg = ReportConfig(run_id=args.run_id or str(uuid.uuid4()), as_of=as_of, look_back_days=args.days)
-        if args.command == "report":
-            report_runs.run_report(spark, args.tables, args.out, cfg)
-        else:
-            report_runs.restart_report(spark, args.tables, args.out, cfg)
+        report_runs.run_report(spark, args.tables, args.out, cfg)
+        print(json.dumps({"run_id": cfg.run_id, "out": args.out}))
+    elif args.command == "restart":
+        cfg = report_runs.stored_settings(spark, args.out, args.run_id)
+        report_runs.restart_report(spark, args.tables, args.out, cfg)
         print(json.dumps({"run_id": cfg.run_id, "out": args.out}))
     else:
         lines = read_text_lines(spark, args.text_files)

@@ -123,10 +123,15 @@ def brand_price_dense_rank(decoded: DataFrame, top: int = 10) -> DataFrame:
     Brands group exactly as written; null brands form one group. Sorted by
     brand and then price descending.
     """
-    w = Window.partitionBy("productBrand").orderBy(F.col("productPrice").desc())
-    return (
-        decoded.withColumn("price_rank", F.dense_rank().over(w))
+    # Only distinct prices are ranked, so a large brand's rows never meet in one task.
+    w = Window.partitionBy("brand").orderBy(F.col("price").desc())
+    prices = (
+        decoded.select(F.col("productBrand").alias("brand"), F.col("productPrice").alias("price")).distinct()
+        .withColumn("price_rank", F.dense_rank().over(w))
         .where(F.col("price_rank") <= top)
+    )
+    return (
+        decoded.join(prices, F.expr("productBrand <=> brand AND productPrice <=> price"))
         .select("productBrand", "productPrice", "price_rank", "rowkey", "productID")
         .orderBy(F.col("productBrand").asc_nulls_first(), F.col("productPrice").desc(), "rowkey")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,12 @@ def test_empty_redo_clears_old_rows(spark, scratch_dir):
         report_runs.replace_partition(rows.where(f"platformID = {platform}"), f"{scratch_dir}/t", "r", platform)
     report_runs.replace_partition(rows.limit(0), f"{scratch_dir}/t", "r", 1)
     assert [x.productID for x in spark.read.parquet(f"{scratch_dir}/t").collect()] == ["b"]
+
+
+def test_restart_uses_the_settings_of_the_run(spark, scratch_dir):
+    out = str(scratch_dir)
+    cfg = replace(jobs.STANDARD_RUN, look_back_days=9)
+    report_runs.run_report(spark, data_dir("sf0.001"), out, cfg, (1,))
+    report_runs.run_report(spark, data_dir("sf0.001"), out, replace(cfg, look_back_days=3), (1,))
+    stored = report_runs.stored_settings(spark, out, cfg.run_id)
+    assert (stored.as_of, stored.look_back_days) == (cfg.as_of, 3)

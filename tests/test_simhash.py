@@ -209,3 +209,25 @@ def test_pairs_at_extreme_fingerprints(spark):
         if a < b and bin((a ^ b) & MASK).count("1") <= 3
     )
     assert got == expected
+
+
+def test_long_token_and_chunks_hash_like_single_texts(monkeypatch):
+    texts = ["x" * 100_000, " ".join(f"w{i}" for i in range(700)), None, "", "a b a", "x" * 99_999 + " b"]
+    whole = sh.fingerprint_arrays(texts)
+    monkeypatch.setattr(sh, "TOKENS_AT_ONCE", 7)
+    for a, b in zip(whole, sh.fingerprint_arrays(texts)):
+        assert (a == b).all()
+
+
+def test_smaller_index_costs_less_and_finds_nearly_all(spark):
+    fps = simhash_jobs.stored_fingerprints(spark, data_dir("sf0.1"))
+    prints = simhash.with_tokens(fps).select("fingerprint").distinct()
+
+    def size(masks):
+        keyed = prints.selectExpr("posexplode(array(" + ", ".join(f"fingerprint & cast('{m}' as bigint)" for m in masks) + "))")
+        return len(masks), keyed.groupBy("pos", "col").count().selectExpr("sum(count * (count - 1) div 2)").first()[0]
+
+    rows, candidates = size(simhash.approx_key_masks())
+    all_rows, all_candidates = size(simhash.block_key_masks(simhash.MAX_DISTANCE, simhash.MAX_DISTANCE + 3))
+    assert rows < all_rows and candidates <= all_candidates
+    assert simhash.approx_near_duplicate_pairs(fps).count() >= 0.95 * simhash.near_duplicate_pairs(fps).count()
