@@ -119,8 +119,8 @@ def corpus_summary(documents: DataFrame, vocabulary: DataFrame, term_counts: Dat
     of all vocabulary-term counts.
     """
     vocab_size = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
-    tokens = term_counts.agg(F.count(F.lit(1))).scalar()
-    token_total = term_counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
+    total = F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")
+    figures = term_counts.agg(F.struct(F.count(F.lit(1)).alias("tokens"), total.alias("token_total"))).scalar()
     return documents.agg(F.count(F.lit(1)).alias("documents")).select(
-        "documents", vocab_size.alias("vocab_size"), tokens.alias("tokens"), token_total.alias("token_total")
-    )
+        "documents", vocab_size.alias("vocab_size"), figures.alias("figures")
+    ).select("documents", "vocab_size", "figures.tokens", "figures.token_total")

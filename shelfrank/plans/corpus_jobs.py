@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.ml.clustering import DistributedLDAModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import corpus, topics
@@ -75,8 +76,9 @@ def term_count_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, vocabulary size and token figures of the corpus."""
     prepared = prepare(corpus_lines(spark, folder))
-    counts = corpus.term_count_rows(prepared.tokens, prepared.vocabulary)
-    return corpus.corpus_summary(prepared.documents, prepared.vocabulary, counts)
+    vocabulary = stable(prepared.vocabulary)
+    counts = corpus.term_count_rows(prepared.tokens, vocabulary)
+    return corpus.corpus_summary(prepared.documents, vocabulary, counts)
 
 
 def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS, keys: tuple[str, ...] = corpus.DOC_KEY) -> DataFrame:
@@ -117,15 +119,34 @@ def fit(lines: DataFrame, algorithm: str = "em", vocab_size: int = corpus.VOCAB_
     return FittedTopics(fitted, vocabulary, vectors, documents)
 
 
+def save(fitted: FittedTopics, model_dir: str) -> None:
+    """Store an EM-fitted model with its vocabulary, for ``load``."""
+    fitted.model.write().overwrite().save(model_dir)
+    fitted.vocabulary.write.mode("overwrite").parquet(f"{model_dir}/vocabulary")
+
+
+def load(lines: DataFrame, model_dir: str) -> FittedTopics:
+    """A model stored by ``save``, with the vectors of ``lines``, the corpus it was fitted on."""
+    vocabulary = lines.sparkSession.read.parquet(f"{model_dir}/vocabulary")
+    vectors = corpus.count_vectors(prepare(lines).tokens, corpus.count_vector_model(vocabulary))
+    return FittedTopics(DistributedLDAModel.load(model_dir), vocabulary, vectors, lines.count())
+
+
+def em_topics(spark: SparkSession, folder: str, model_dir: str | None) -> FittedTopics:
+    """The EM-fitted model stored in ``model_dir``; without one, a new fit."""
+    lines = corpus_lines(spark, folder)
+    return load(lines, model_dir) if model_dir else fit(lines, "em")
+
+
 def lda_em_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Topic-term weights of an EM-fitted model, saved for later scoring.
 
     The model goes to ``model_dir``, by default a new folder in the shared
-    checkpoint location, where training also checkpoints.
+    checkpoint location, where training also checkpoints. The jobs below read
+    it from there when they are given the folder, and don't train again.
     """
     fitted = fit(corpus_lines(spark, folder), "em")
-    target = model_dir or f"{require_checkpoint_dir(spark)}/lda-em-{uuid.uuid4().hex}"
-    fitted.model.write().overwrite().save(target)
+    save(fitted, model_dir or f"{require_checkpoint_dir(spark)}/lda-em-{uuid.uuid4().hex}")
     return topics.topic_term_weights(fitted.model, fitted.vocabulary)
 
 
@@ -135,26 +156,25 @@ def lda_online_job(spark: SparkSession, folder: str) -> DataFrame:
     return topics.topic_term_weights(fitted.model, fitted.vocabulary)
 
 
-def lda_avg_log_likelihood_job(spark: SparkSession, folder: str) -> DataFrame:
+def lda_avg_log_likelihood_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Training log-likelihood per document of the EM-fitted model."""
-    fitted = fit(corpus_lines(spark, folder), "em")
+    fitted = em_topics(spark, folder, model_dir)
     value = topics.avg_log_likelihood(fitted.model, fitted.documents)
     return spark.createDataFrame([(value,)], "avg_log_likelihood double")
 
 
-def topic_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+def topic_terms_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Each topic's heaviest terms with their weights."""
-    fitted = fit(corpus_lines(spark, folder), "em")
+    fitted = em_topics(spark, folder, model_dir)
     return topics.topic_terms(topics.topic_term_weights(fitted.model, fitted.vocabulary))
 
 
-def topic_term_set_job(spark: SparkSession, folder: str) -> DataFrame:
+def topic_term_set_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """The distinct terms of all topics' top lists."""
-    fitted = fit(corpus_lines(spark, folder), "em")
-    return topics.topic_term_set(topics.topic_terms(topics.topic_term_weights(fitted.model, fitted.vocabulary)))
+    return topics.topic_term_set(topic_terms_job(spark, folder, model_dir))
 
 
-def document_topics_job(spark: SparkSession, folder: str) -> DataFrame:
+def document_topics_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Every line's topic mixture under the EM-fitted model."""
-    fitted = fit(corpus_lines(spark, folder), "em")
+    fitted = em_topics(spark, folder, model_dir)
     return topics.document_topics(fitted.model, fitted.vectors)

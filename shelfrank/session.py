@@ -9,6 +9,8 @@ executor never takes the data with it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,14 +25,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder, applying ``spark.checkpoint.dir`` if needed.
 
-    When the session names none, checkpoints go below the session's
-    warehouse folder, the shared location where it keeps its tables.
+    A local session that names none keeps checkpoints below its warehouse
+    folder. On a cluster that folder may be one machine's own, so there a
+    missing setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

@@ -135,11 +135,24 @@ def test_document_topics_laws(fitted_em):
         assert r.n == topics.TOPICS and abs(r.s - 1.0) < 1e-6 and r.lo >= 0
 
 
-def test_em_model_is_saved_and_scores(spark, scratch_dir):
+def test_em_model_is_saved_and_not_trained_again(spark, scratch_dir, monkeypatch):
     from pyspark.ml.clustering import DistributedLDAModel
 
     target = f"{scratch_dir}/model"
-    weights = corpus_jobs.lda_em_job(spark, data_dir("sf0.001"), model_dir=target)
+    folder = data_dir("sf0.001")
+    weights = corpus_jobs.lda_em_job(spark, folder, model_dir=target)
     assert weights.count() > 0
     loaded = DistributedLDAModel.load(target)
     assert loaded.getK() == topics.TOPICS
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(topics, "fit_topics", no_training)
+    terms = {(r.topic, r.term): r.weight for r in corpus_jobs.topic_terms_job(spark, folder, target).collect()}
+    first = {(r.topic, r.term): r.weight for r in topics.topic_terms(weights).collect()}
+    assert terms.keys() == first.keys() and all(abs(terms[k] - first[k]) < 1e-9 for k in terms)
+    assert corpus_jobs.topic_term_set_job(spark, folder, target).count() == len({term for _, term in terms})
+    assert corpus_jobs.lda_avg_log_likelihood_job(spark, folder, target).first()[0] < 0
+    documents = corpus_jobs.corpus_lines(spark, folder).count()
+    assert corpus_jobs.document_topics_job(spark, folder, target).count() == topics.TOPICS * documents
