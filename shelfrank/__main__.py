@@ -1,8 +1,8 @@
 """Command line: run the report, resume a run, or run the topic job.
 
-    python -m shelfrank report TABLES OUT [DAYS] [--run-id ID] [--as-of YYYY-MM-DD]
-    python -m shelfrank restart TABLES OUT --run-id ID
-    python -m shelfrank topics TEXT_FILES OUT [--algorithm em|online]
+    python -m shelfrank report TABLES OUT [DAYS] [--run-id ID] [--as-of YYYY-MM-DD] [--database URL]
+    python -m shelfrank restart TABLES OUT --run-id ID [--database URL]
+    python -m shelfrank topics TEXT_FILES OUT [--algorithm em|online] [--topics N] [--iterations N]
 
 TABLES is a folder of the crawl tables (Parquet), OUT a shared output folder.
 """
@@ -15,9 +15,11 @@ import json
 import uuid
 
 from shelfrank.config import ReportConfig
+from shelfrank.operators import corpus, topics
 from shelfrank.plans import report_runs
 from shelfrank.plans.topic_report import corpus_topic_report
 from shelfrank.session import build_session
+from shelfrank.sources.jdbc import Database
 from shelfrank.sources.text_files import read_text_lines
 
 
@@ -39,21 +41,36 @@ def main(argv: list[str] | None = None) -> None:
     top.add_argument("text_files")
     top.add_argument("out")
     top.add_argument("--algorithm", default="em")
+    top.add_argument("--topics", type=int, default=topics.TOPICS)
+    top.add_argument("--iterations", type=int, default=topics.ITERATIONS)
+    top.add_argument("--vocab-size", type=int, default=corpus.VOCAB_SIZE)
+    top.add_argument("--checkpoint-dir", default=None, help="shared folder, default spark.checkpoint.dir")
+    top.add_argument("--checkpoint-interval", type=int, default=topics.CHECKPOINT_INTERVAL)
+    for command in (rep, res):
+        command.add_argument("--database", default=None, help="JDBC URL of a database that also gets the report")
+        command.add_argument("--driver", default=None, help="JDBC driver class")
+        command.add_argument("--quote", default='"', help="the database's quote character, ` for MySQL")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    database = None
+    if args.command != "topics" and args.database:
+        database = Database(args.database, {"driver": args.driver} if args.driver else {}, quote=args.quote)
     if args.command == "report":
         as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
         cfg = ReportConfig(run_id=args.run_id or str(uuid.uuid4()), as_of=as_of, look_back_days=args.days)
-        report_runs.run_report(spark, args.tables, args.out, cfg)
+        report_runs.run_report(spark, args.tables, args.out, cfg, database=database)
         print(json.dumps({"run_id": cfg.run_id, "out": args.out}))
     elif args.command == "restart":
         cfg = report_runs.stored_settings(spark, args.out, args.run_id)
-        report_runs.restart_report(spark, args.tables, args.out, cfg)
+        report_runs.restart_report(spark, args.tables, args.out, cfg, database)
         print(json.dumps({"run_id": cfg.run_id, "out": args.out}))
     else:
         lines = read_text_lines(spark, args.text_files)
-        result = corpus_topic_report(spark, lines, args.out, algorithm=args.algorithm)
+        result = corpus_topic_report(
+            spark, lines, args.out, args.algorithm, args.vocab_size, args.checkpoint_dir,
+            args.topics, args.iterations, args.checkpoint_interval,
+        )
         result.terms.write.mode("overwrite").parquet(f"{args.out}/topic_terms")
         print(json.dumps(result.summary))
 

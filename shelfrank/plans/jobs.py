@@ -9,6 +9,7 @@ platform (2) where a single platform is reported.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shelfrank.config import CATEGORIES, LEGACY_POLICY, ReportConfig
 from shelfrank.operators import aggregates, decode, filters, joins, ranking
 from shelfrank.plans import inputs
 from shelfrank.plans import report as rep
-from shelfrank.session import stable
+from shelfrank.session import require_checkpoint_dir
 from shelfrank.sources.tables import read_platform_table, read_table
 
 STANDARD_RUN = ReportConfig(run_id="run-20270101", as_of=dt.date(2027, 1, 1))
@@ -100,14 +101,16 @@ def category_top_k_job(
 def union_rankings_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
     """The 18 separately ranked lists of all platforms and categories, unioned.
 
-    The eligible rows, narrowed to the ranking columns, are checkpointed once
-    so the lists read them instead of scanning the product table 18 times.
+    The eligible rows, narrowed to the ranking columns, are written once in
+    folders by platform and category, so that each list reads only its own.
     """
-    eligible = stable(
-        inputs.eligible(spark, folder, cfg).select(
-            "platformID", "standardCategory", "rowkey", "productID", "monthlySales", "index", "commentCount"
-        )
+    rows = inputs.eligible(spark, folder, cfg).select(
+        "platformID", "standardCategory", "rowkey", "productID", "monthlySales", "index", "commentCount"
     )
+    path = f"{require_checkpoint_dir(spark)}/eligible-{uuid.uuid4().hex}"
+    groups = ("platformID", "standardCategory")
+    rows.hint("rebalance", *groups).write.partitionBy(*groups).parquet(path)
+    eligible = spark.read.schema(rows.schema).parquet(path)
     lists = ranking.per_category_lists(eligible, cfg.platforms, cfg.categories, cfg.top_k, cfg.policy)
     return ranking.union_rankings(
         [t.select("platformID", "standardCategory", "rank", "rowkey", "productID") for t in lists]

@@ -34,6 +34,9 @@ def corpus_topic_report(
     algorithm: str = "em",
     vocab_size: int = corpus.VOCAB_SIZE,
     checkpoint_dir: str | None = None,
+    k: int = topics.TOPICS,
+    iterations: int = topics.ITERATIONS,
+    checkpoint_interval: int = topics.CHECKPOINT_INTERVAL,
 ) -> TopicReport:
     """Run the topic job on ``lines`` (file_name, line_no, text).
 
@@ -54,7 +57,9 @@ def corpus_topic_report(
     counts = corpus.term_count_rows(prepared.tokens, vocabulary)
     figures = corpus.corpus_summary(documents, vocabulary, counts).collect()[0].asDict()
     prepared_at = time.perf_counter()
-    model = topics.fit_topics(vectors, algorithm, documents=figures["documents"])
+    model = topics.fit_topics(
+        vectors, algorithm, k, iterations, checkpoint_interval=checkpoint_interval, documents=figures["documents"]
+    )
     trained_at = time.perf_counter()
     model.write().overwrite().save(f"{out_dir}/model")
     summary = dict(figures)

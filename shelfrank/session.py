@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, from the context or the configuration."""
@@ -54,7 +56,7 @@ def stable(df: DataFrame) -> DataFrame:
 
 def build_session(app_name: str = "shelfrank", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: adaptive execution on,
-    UTC session time and no web UI."""
+    UTC session time, no web UI, and stream state on disk instead of in memory."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -63,5 +65,6 @@ def build_session(app_name: str = "shelfrank", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .getOrCreate()
     )
