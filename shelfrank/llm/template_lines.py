@@ -2,9 +2,11 @@
 
 Lines go down a tree of fixed depth: by their number of tokens, then by their
 leading tokens, where a token with a digit counts as variable. In a leaf that
-many documents reach, tokens that often stand in the same place are constant
-and the others variable, which gives each line its template. Lines whose
-template occurs in enough documents are dropped.
+many documents reach, a line's most common tokens at their places are constant
+and the others variable, which gives the line its template. Tokens are
+compared with those of their own line, so a template stays the same however
+many documents have it. Lines whose template occurs in enough documents are
+dropped.
 """
 
 from __future__ import annotations
@@ -54,20 +56,21 @@ def recurring_lines(lines: DataFrame, found: DataFrame, documents: int, constant
     placed = found.where("leaf is not null").select("leaf", "line_key", "doc_id").distinct()
     leaves = stored(placed.groupBy("leaf").agg(F.countDistinct("doc_id").alias("n")).where(F.col("n") >= documents).select("leaf"))
     kinds = stable(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_key", "masked").agg(F.count("*").alias("n")))
-    tokens = kinds.select("leaf", "line_key", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    tokens = kinds.select("leaf", "line_key", "n", F.posexplode(F.split("masked", " ")).alias("place", "token")).where("token <> ''")
     frequent = (
         tokens.where(F.col("token") != VARIABLE)
         .groupBy("leaf", "place", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= documents)
-        .select("leaf", "place", "token", F.lit(True).alias("fixed"))
+        .withColumnRenamed("n", "common")
     )
+    # The constant tokens are as common as the rarest of those that make up the least share.
+    needed = F.greatest(F.lit(1), F.ceil(F.round(constant * F.size("tokens"), 6))).cast("int")
+    least = F.get(F.sort_array(F.transform("tokens", lambda x: x["common"]), asc=False), needed - 1)
+    fixed = F.filter(F.array_sort("tokens"), lambda x: x["common"] >= F.col("least"))
     templates = (
-        tokens.join(frequent, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "line_key")
-        .agg(
-            F.avg(F.when(F.col("fixed"), 1.0).otherwise(0.0)).alias("constant"),
-            F.xxhash64(F.array_sort(F.collect_list(F.struct("place", F.when(F.col("fixed"), F.col("token")).alias("token"))))).alias("template"),
-        )
-        .where(F.col("constant") >= constant)
+        tokens.drop("n").join(frequent, ["leaf", "place", "token"], "left")
+        .groupBy("leaf", "line_key").agg(F.collect_list(F.struct("place", "token", "common")).alias("tokens"))
+        .withColumn("least", least).where("least is not null")
+        .withColumn("template", F.xxhash64(F.transform(fixed, lambda x: F.struct(x["place"], x["token"]))))
     )
     templates = stable(templates.select("leaf", "line_key", "template"))
     recurring = (
