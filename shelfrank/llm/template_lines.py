@@ -6,7 +6,9 @@ many documents reach, a line's most common tokens at their places are constant
 and the others variable, which gives the line its template. Tokens are
 compared with those of their own line, so a template stays the same however
 many documents have it. Lines whose template occurs in enough documents are
-dropped.
+dropped, and so are lines of any length that recur in enough documents with
+the same words, whatever their numbers, or without words and with the same
+numbers.
 """
 
 from __future__ import annotations
@@ -21,39 +23,35 @@ from shelfrank.session import stable
 DOCUMENTS = 10
 # Leading tokens that the tree looks at.
 DEPTH = 3
-# Shorter lines are never dropped.
-TOKENS = 3
-# Share of constant tokens that a template needs.
+# Share of constant tokens that a template with variable words needs.
 CONSTANT = 0.6
 
 VARIABLE = "<*>"
 # A line with <*> in place of each token with a digit.
 MASKED = rf"if(line rlike '[0-9]', regexp_replace(line, '(?<![^ ])[^ 0-9]*+[0-9][^ ]*', '{VARIABLE}'), line)"
+# What makes two lines the same: the masked line, or the line itself if nothing else is left of it.
+KEPT = f"if(translate(replace(masked, '{VARIABLE}'), ' \\t\\r', '') = '', line, masked)"
 
 
-def _lines(docs: DataFrame, depth: int, tokens: int) -> DataFrame:
-    """Every line, masked, with its leaf and a key of the masked line.
-
-    Lines that are too short have no leaf.
-    """
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """Every line that isn't blank, masked, with its leaf and a key of what it keeps."""
     return (
         docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "text_key", "line_no", F.expr(MASKED).alias("masked"))
+        .where(r"line rlike '\\S'")
+        .select("doc_id", "text_key", "line_no", "line", F.expr(MASKED).alias("masked"))
         .select(
-            "*", F.xxhash64("masked").alias("line_key"), F.expr("length(masked) - length(replace(masked, ' ')) + 1").alias("length"),
-            F.xxhash64(F.substring_index("masked", " ", depth)).alias("leading"),
+            "doc_id", "text_key", "line_no", "masked", F.xxhash64(F.expr(KEPT)).alias("line_key"),
+            F.xxhash64(F.expr("length(masked) - length(replace(masked, ' ')) + 1"), F.xxhash64(F.substring_index("masked", " ", depth))).alias("leaf"),
         )
-        .withColumn("leaf", F.when(F.col("length") >= tokens, F.xxhash64("length", "leading")))
-        .drop("length", "leading")
     )
 
 
 def recurring_lines(lines: DataFrame, found: DataFrame, documents: int, constant: float) -> DataFrame:
-    """The line_key of all lines with a recurring template.
+    """The line_key of all lines that recur or have a recurring template.
 
     ``lines`` as from ``_lines``; ``found`` is the same without ``masked``.
     """
-    placed = found.where("leaf is not null").select("leaf", "line_key", "doc_id").distinct()
+    placed = found.select("leaf", "line_key", "doc_id").distinct()
     leaves = stored(placed.groupBy("leaf").agg(F.countDistinct("doc_id").alias("n")).where(F.col("n") >= documents).select("leaf"))
     kinds = stable(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_key", "masked").agg(F.count("*").alias("n")))
     tokens = kinds.select("leaf", "line_key", "n", F.posexplode(F.split("masked", " ")).alias("place", "token")).where("token <> ''")
@@ -77,11 +75,12 @@ def recurring_lines(lines: DataFrame, found: DataFrame, documents: int, constant
         placed.join(templates, ["leaf", "line_key"])
         .groupBy("leaf", "template").agg(F.countDistinct("doc_id").alias("n")).where(F.col("n") >= documents)
     )
-    return stored(templates.join(recurring, ["leaf", "template"]).select("line_key").distinct())
+    same = placed.groupBy("line_key").agg(F.countDistinct("doc_id").alias("n")).where(F.col("n") >= documents)
+    return stored(templates.join(recurring, ["leaf", "template"]).select("line_key").union(same.select("line_key")).distinct())
 
 
 def drop_template_lines(
-    docs: DataFrame, documents: int = DOCUMENTS, depth: int = DEPTH, tokens: int = TOKENS, constant: float = CONSTANT
+    docs: DataFrame, documents: int = DOCUMENTS, depth: int = DEPTH, constant: float = CONSTANT
 ) -> DataFrame:
     """(doc_id, text, n_lines, n_dropped) of every document, without its template lines.
 
@@ -92,7 +91,7 @@ def drop_template_lines(
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    lines = _lines(docs, depth, tokens)
+    lines = _lines(docs, depth)
     found = stable(lines.drop("masked"))
     dropped = found.join(recurring_lines(lines, found, documents, constant), "line_key", "left_semi")
     marked = dropped.groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("numbers"))
