@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfrank.llm.storage import read_documents
-from shelfrank.session import stable
+from shelfrank.llm.storage import read_documents, stored
 
 LENGTH = 4096
 END = 2
@@ -32,6 +31,8 @@ TOKENIZER = "word_bpe_49k.json"
 WORD_END = re.compile(r"(?<=[^\W\d_])([.,]) ")
 # Pieces in a group, about.
 GROUP = 20_000
+# Rows that a task hands on at once.
+ROWS = 500
 
 
 class ChunkTokens(dict):
@@ -136,19 +137,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = chunk_tokens(tokenizer)
         for batch in batches:
-            rows = []
-            for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), chunks.of(batch.column("text").to_pylist())):
-                tokens = np.append(tokens, np.uint32(end)).astype("<u4")
-                for start in range(0, len(tokens), length):
-                    piece = tokens[start : start + length]
-                    row = (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens))
-                    rows.append((*row, piece) if ids else row)
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
+            for first in range(0, batch.num_rows, ROWS):
+                part, rows, held = batch.slice(first, ROWS), [], []
+                for doc_id, tokens in zip(part.column("doc_id").to_pylist(), chunks.of(part.column("text").to_pylist())):
+                    tokens = np.append(tokens, np.uint32(end)).astype("<u4")
+                    held.append(tokens)
+                    for start in range(0, len(tokens), length):
+                        piece = tokens[start : start + length]
+                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens)))
+                arrays = [pa.array(x, pa.int64()) for x in zip(*rows)]
+                if ids:
+                    ends = np.cumsum([0, *(row[2] for row in rows)])
+                    arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(held).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     schema = pa.schema([(x, pa.int64()) for x in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
     columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     if ids:
-        schema, columns = schema.append(pa.field("ids", pa.list_(pa.int64()))), columns + ", ids array<long>"
+        schema, columns = schema.append(pa.field("ids", pa.list_(pa.int32()))), columns + ", ids array<int>"
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, columns)
 
 
@@ -158,7 +164,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
     Each partition is one group. Sequences of different groups have different
     ids; offsets in a sequence leave no gap.
     """
-    pieces = stable(pieces)
+    pieces = stored(pieces)
     groups = max(1, -(-pieces.count() // group))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +177,9 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
         placed = [free.put(size) for size in held["length"].tolist()]
         held["sequence_id"] = held["group"] * (1 << 32) + [x for x, _ in placed]
         held["offset"] = [length - before for _, before in placed]
-        yield held.drop(columns="group")
+        held = held.drop(columns="group")
+        for first in range(0, len(held), ROWS):
+            yield held.iloc[first : first + ROWS]
 
     columns = ", ".join(f"`{x}` {kind}" for x, kind in pieces.dtypes)
     return (
@@ -181,11 +189,18 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
     )
 
 
+def _packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    return pack(token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), ids=True))
+
+
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their places in the packed sequences."""
-    return pack(token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
+    """Every document's pieces with their token ids and their places in the packed sequences.
+
+    The ids of a sequence's pieces, by offset, are the sequence.
+    """
+    return _packed(docs, tokenizer).drop("ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every piece of ``documents`` in the packed sequences."""
-    return packed_documents(read_documents(spark, folder))
+    """Place of every piece of ``documents`` in the packed sequences, with a check sum of its token ids."""
+    return _packed(read_documents(spark, folder)).drop("ids")
