@@ -25,9 +25,10 @@ DIGITS = "0123456789"
 BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "address", "account")
 
-# Words before an account name, number or secret, and the prefix of an access key.
-CUES = ("account", "Account", "iban", "IBAN", "passport", "Passport", "ssn", "SSN", "password", "Password", "token",
-        "api_key", "apikey", "secret")
+# Words before an account name or number and before a secret, and the prefix of an access key.
+_forms = lambda *words: tuple(dict.fromkeys(form for x in words for form in (x, x.capitalize(), x.upper())))
+IDENTIFIER_CUES = _forms("account", "iban", "passport", "ssn")
+SECRET_CUES = _forms("password", "token", "api_key", "apikey", "secret")
 KEY_PREFIX = "AKIA"
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -36,7 +37,10 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 REST_OF_ADDRESS = re.compile(r"://(?=[^\s/]*\.)[^\s<>\"']+")
-IDENTIFIER = re.compile(r"(?:\s*(?:number|no\.?|id|is))?\s*[=:#]?\s*[\"']?([A-Za-z0-9](?:[A-Za-z0-9_-]| (?=[0-9])){5,63})")
+LINK = r"(?:\s*(?i:number|no\.?|id|is))?"
+IDENTIFIER = re.compile(LINK + r"\s*[=:#]?\s*[\"']?([A-Za-z0-9](?:[A-Za-z0-9_-]| (?=[0-9])){5,})")
+# Base64 and web tokens too; a full stop at the end isn't part of them. Only digits may have spaces between them.
+SECRET = re.compile(LINK + r"\s*(?:[=:#]\s*[\"']?|[\"']|(?=[A-Za-z0-9]))((?:[0-9]+ (?=[0-9]))*[A-Za-z0-9_+/=.~-]*[A-Za-z0-9_+/=~-])")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 
 
@@ -102,9 +106,10 @@ def _address(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
 def _account(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
     if found := ACCESS_KEY.match(text, at):
         return *found.span(), True
-    for cue in CUES:
-        if text.startswith(cue, at) and (found := IDENTIFIER.match(text, at + len(cue))):
-            return *found.span(1), sum(x in DIGITS for x in found.group(1)) >= 4
+    for cues, pattern in ((IDENTIFIER_CUES, IDENTIFIER), (SECRET_CUES, SECRET)):
+        for cue in cues:
+            if text.startswith(cue, at) and (found := pattern.match(text, at + len(cue))) and len(found.group(1)) >= 6:
+                return *found.span(1), sum(x in DIGITS for x in found.group(1)) >= 4
     return None
 
 
@@ -115,7 +120,7 @@ PARSERS = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "address"
 def anchors() -> ahocorasick.Automaton:
     """Automaton whose matches are (length, kinds to try)."""
     kinds: dict[str, list[str]] = {"@": ["email"], "://": ["address"], KEY_PREFIX: ["account"]}
-    kinds |= {cue: ["account"] for cue in CUES}
+    kinds |= {cue: ["account"] for cue in (*IDENTIFIER_CUES, *SECRET_CUES)}
     kinds |= {f"+{x}": ["phone"] for x in DIGITS}
     kinds |= {f"{x}.{y}": ["ip"] for x, y in product(DIGITS, repeat=2)}
     kinds |= {f"{x}{between}{y}": ["card"] for x, y in product(DIGITS, repeat=2) for between in ("", " ", "-")}
