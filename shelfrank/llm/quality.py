@@ -155,8 +155,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with all its columns, without those scored below the threshold."""
-    poor = score(docs, trained_weights(spark, docs, folder)).where(F.col("score") < threshold)
+    """``docs`` with all its columns, without those scored below the threshold.
+
+    Raises ValueError if the labels teach nothing, since all scores would be the same.
+    """
+    weights = trained_weights(spark, docs, folder)
+    if not weights.any() and not docs.isEmpty():
+        raise ValueError(f"nothing could be learnt from the labels in {folder}: no labelled document, or too few")
+    poor = score(docs, weights).where(F.col("score") < threshold)
     poor = poor.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     return docs.join(poor, docs["doc_id"].cast("long").eqNullSafe(poor["id"]) & (key == poor["key"]), "left_anti")
