@@ -1,8 +1,8 @@
 """Quality classifier: logistic regression on hashed word n-grams.
 
-A document's features are its words, immediate repeats, and runs of one to three word shapes
-(``Aa,`` for a capitalised word with a comma), which carry over to words that
-training has not seen. They are hashed into a fixed number of weights. The
+A document's features are its words, pairs of words, immediate repeats, and
+runs of one to three word shapes (``Aa,`` for a capitalised word with a
+comma), which carry over to words that training has not seen. They are hashed into a fixed number of weights. The
 weights follow the regularised leader (FTRL-proximal), one labelled document
 after the other; a score is a sparse dot product.
 """
@@ -55,7 +55,7 @@ def features(text: bytes | None, words: WordHashes, shapes: ShapeHashes) -> tupl
     """
     found = text.split() if text else []
     hashes = words.of(found)
-    parts = [hashes, np.full(np.count_nonzero(hashes[1:] == hashes[:-1]), REPEAT)]
+    parts = [hashes, ngram_hashes(hashes, 2), np.full(np.count_nonzero(hashes[1:] == hashes[:-1]), REPEAT)]
     of_shapes = shapes.of(found)
     parts += [ngram_hashes(of_shapes, n) for n in (1, 2, 3)]
     index, counts = np.unique(np.concatenate(parts) >> np.uint64(64 - BITS), return_counts=True)
