@@ -11,24 +11,26 @@ import functools
 import json
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfrank.llm.storage import read_documents, stored
 
 LENGTH = 4096
 END = 2
 TOKENIZER = "word_bpe_49k.json"
-# A full stop or comma that ends a word; the tokenizer splits there.
-WORD_END = re.compile(r"(?<=[^\W\d_])([.,]) ")
+# A full stop or comma that ends a word; the tokenizer splits there, but not within a run of symbols.
+# The lower case of İ ends with one.
+WORD_END = re.compile(r"(?<=[^\W\d_İ])([.,]) ")
+SYMBOLS = re.compile(r"(?:[_İ]|[^\w\s])[.,] ")
 # Pieces in a group, about.
 GROUP = 20_000
 # Rows that a task hands on at once.
@@ -51,6 +53,12 @@ class ChunkTokens(dict):
             split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split)
         self.tokenizer = Tokenizer.from_file(path)
+        # The same vocabulary for text that is only normalised words and spaces.
+        self.word_tokenizer = Tokenizer.from_file(path)
+        self.word_tokenizer.normalizer = None
+        self.word_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -62,19 +70,33 @@ class ChunkTokens(dict):
         text = text.replace("\n", " ")
         if "<|" not in text:
             text = text.encode().lower().decode()
-        return WORD_END.sub(r" \1 ", text).split(" ")
+        if SYMBOLS.search(text):
+            return WORD_END.sub(r" \1 ", text).split(" ")
+        return text.replace(", ", " , ").replace(". ", " . ").split(" ")
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def _encode(self, text: str, words: bool = False) -> np.ndarray:
+        tokenizer = self.word_tokenizer if words else self.tokenizer
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    @staticmethod
+    def _is_word(chunk: str) -> bool:
+        """Whether the tokenizer takes the chunk as it is and as one word."""
+        return chunk.isalpha() and chunk == chunk.lower() and (chunk.isascii() or unicodedata.is_normalized("NFC", chunk))
 
     def _learn(self, chunks: list[str]) -> None:
         known = [x for x in chunks if x in self.older]
         self.update((x, self.older[x]) for x in known)
         new = [x for x in chunks if x not in self.older] if known else chunks
+        words = [x for x in new if self._is_word(x)]
+        self._encode_all(words, True)
+        if len(words) < len(new):
+            self._encode_all([x for x in new if not self._is_word(x)], False)
+
+    def _encode_all(self, new: list[str], are_words: bool) -> None:
         for start in range(0, len(new), 2000):
             part = new[start : start + 2000]
-            words = np.array([1 if x.isalpha() else len(self.words.findall(x.lower())) for x in part])
-            ids = self._encode(" ".join(part))
+            words = np.array([1 if are_words else len(self.words.findall(x.lower())) for x in part])
+            ids = self._encode(" ".join(part), are_words)
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == words.sum() and not any("<|" in x for x in part):
                 cuts = np.append(0, ends)[np.append(0, np.cumsum(words))].tolist()
@@ -126,12 +148,19 @@ class FreeSpace:
         return found
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END, ids: bool = False) -> DataFrame:
-    """(doc_id, start, length, ids_crc32, doc_tokens) of each piece of each document.
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binary values that hold ``sizes`` of the numbers each, in order."""
+    ends = np.append(0, np.cumsum(sizes) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
+    """(doc_id, start, length, ids_crc32, doc_tokens, ids) of each piece of each document.
 
     A document's tokens are those of its text and the ``end`` id, so an empty
-    or null text has one token. With ``ids``, each piece also brings its
-    token ids.
+    or null text has one token. ``ids`` holds the piece's token ids as
+    little-endian unsigned 32-bit numbers, and ``ids_crc32`` is their check
+    sum. A repeated row gives its pieces again; an empty table gives none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,21 +169,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int
             for first in range(0, batch.num_rows, ROWS):
                 part, rows, held = batch.slice(first, ROWS), [], []
                 for doc_id, tokens in zip(part.column("doc_id").to_pylist(), chunks.of(part.column("text").to_pylist())):
-                    tokens = np.append(tokens, np.uint32(end)).astype("<u4")
+                    tokens = np.append(tokens, np.uint32(end)).astype("<u4", copy=False)
                     held.append(tokens)
                     for start in range(0, len(tokens), length):
                         piece = tokens[start : start + length]
-                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens)))
+                        rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(tokens)))
                 arrays = [pa.array(x, pa.int64()) for x in zip(*rows)]
-                if ids:
-                    ends = np.cumsum([0, *(row[2] for row in rows)])
-                    arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(held).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    schema = pa.schema([(x, pa.int64()) for x in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
-    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    if ids:
-        schema, columns = schema.append(pa.field("ids", pa.list_(pa.int32()))), columns + ", ids array<int>"
+                yield pa.RecordBatch.from_arrays([*arrays, _binary(np.concatenate(held), arrays[2].to_numpy())], schema=schema)
+
+    names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    schema = pa.schema([*((x, pa.int64()) for x in names), ("ids", pa.binary())])
+    columns = ", ".join(f"{x} long" for x in names) + ", ids binary"
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, columns)
 
 
@@ -167,36 +192,38 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
     pieces = stored(pieces)
     groups = max(1, -(-pieces.count() // group))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [batch for batch in batches if len(batch)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
-        held = pd.concat(held, ignore_index=True)
-        held = held.sort_values("length", ascending=False, kind="stable", ignore_index=True)
-        free = FreeSpace(len(held), length)
-        placed = [free.put(size) for size in held["length"].tolist()]
-        held["sequence_id"] = held["group"] * (1 << 32) + [x for x, _ in placed]
-        held["offset"] = [length - before for _, before in placed]
-        held = held.drop(columns="group")
-        for first in range(0, len(held), ROWS):
-            yield held.iloc[first : first + ROWS]
+        held = pa.Table.from_batches(held)
+        sizes = held.column("length").to_numpy()
+        order = np.argsort(-sizes, kind="stable")
+        free = FreeSpace(len(order), length)
+        placed = np.array([free.put(size) for size in sizes[order].tolist()], np.int64)
+        number = held.column("group")[0].as_py()
+        held = held.drop_columns("group")
+        for first in range(0, len(order), ROWS):
+            part = placed[first : first + ROWS]
+            rows = held.take(order[first : first + ROWS]).append_column("sequence_id", pa.array((number << 32) + part[:, 0]))
+            yield from rows.append_column("offset", pa.array(length - part[:, 1])).combine_chunks().to_batches()
 
     columns = ", ".join(f"`{x}` {kind}" for x, kind in pieces.dtypes)
     return (
         pieces.repartition(groups)
         .withColumn("group", F.spark_partition_id().cast("long"))
-        .mapInPandas(run, f"{columns}, sequence_id long, offset long")
+        .mapInArrow(run, f"{columns}, sequence_id long, offset long")
     )
 
 
 def _packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    return pack(token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), ids=True))
+    return pack(token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Every document's pieces with their token ids and their places in the packed sequences.
 
-    The ids of a sequence's pieces, by offset, are the sequence.
+    The ``ids`` of a sequence's pieces, by offset, are the sequence.
     """
     return _packed(docs, tokenizer).drop("ids_crc32")
 
