@@ -12,6 +12,7 @@ together, so that cutting the work into groups hardly costs any space.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -195,17 +196,20 @@ def fewest_bins(items: DataFrame, length: int = LENGTH, group: int = GROUP) -> D
     Piece IDs are unique and lengths from 1 to ``length``. Offsets in a
     sequence leave no gap. An empty table gives no rows.
     """
-    done, level = None, 0
+    done, level, before = None, 0, math.inf
     while True:
-        count = max(1, -(-items.count() // group))
+        left = items.count()
+        # Packed together again only while that leaves ever fewer pieces.
+        last = left <= group or left > before / 2
+        count, before = max(1, -(-left // group)), left
         dealt = items.select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(count)).alias("group"))
         groups = stored(_first_packings(dealt, length))
         if groups.where("used > least").head(1):
             groups = groups.where("used <= least").unionByName(_evolved(groups.where("used > least"), length))
-        placed = stored(_places(groups, level, count > 1))
+        placed = stored(_places(groups, level, not last))
         settled = placed.where("sequence_id is not null").drop("length")
         done = settled if done is None else done.unionByName(settled)
-        if count == 1:
+        if last:
             return done
         items, level = placed.where("sequence_id is null").select("piece_id", "length"), level + 1
 
