@@ -52,15 +52,16 @@ def rank_by_policy(
     eligible: DataFrame,
     top_k: int = 100,
     policy: dict[int, dict[str, tuple[str, str]]] = LIVE_POLICY,
+    groups: tuple[str, ...] = RANK_GROUP,
 ) -> DataFrame:
-    """Top ``top_k`` rows of every (platformID, standardCategory) group.
+    """Top ``top_k`` rows of every group, (platformID, standardCategory) by default.
 
     Ties on the metric are broken by productID (null first) and then row
     key, so the result does not depend on partitioning or input order. Adds
     ``metric`` (the value ordered on) and ``rank`` (1..k) to the input rows.
     """
     metric, sort_key = policy_metric(policy)
-    w = Window.partitionBy(*RANK_GROUP).orderBy(
+    w = Window.partitionBy(*groups).orderBy(
         F.col("_sort_key").asc(), F.col("productID").asc_nulls_first(), F.col("rowkey").asc()
     )
     return (

@@ -1,4 +1,4 @@
-"""Typed inputs of a report run, read from a folder of crawl tables.
+"""Typed inputs of a report run, read from a folder of crawl tables or another source.
 
 Each function describes a lazy plan; nothing is read until an action runs.
 Platform filters are on the raw ``platform`` column so they reach the scan.
@@ -19,51 +19,51 @@ from shelfrank.operators.decode import (
 )
 from shelfrank.operators.filters import eligible_products, recent_scan
 from shelfrank.operators.ranking import rank_by_policy
-from shelfrank.sources.tables import read_platform_table
+from shelfrank.sources.tables import Source, read_platform_table
 
 
-def recent_products(spark: SparkSession, folder: str, cfg: ReportConfig) -> DataFrame:
+def recent_products(spark: SparkSession, folder: Source, cfg: ReportConfig) -> DataFrame:
     """Raw product rows of the configured platforms inside the look-back."""
     raw = read_platform_table(spark, folder, "product_detail", cfg.platforms)
     return recent_scan(raw, cfg.as_of, cfg.look_back_days)
 
 
-def eligible(spark: SparkSession, folder: str, cfg: ReportConfig) -> DataFrame:
+def eligible(spark: SparkSession, folder: Source, cfg: ReportConfig) -> DataFrame:
     """Decoded, recent and eligible products of the configured platforms."""
     return eligible_products(decode_products(recent_products(spark, folder, cfg), cfg.run_id), cfg.categories)
 
 
-def ranked(spark: SparkSession, folder: str, cfg: ReportConfig) -> DataFrame:
+def ranked(spark: SparkSession, folder: Source, cfg: ReportConfig) -> DataFrame:
     """Eligible products with ``rank`` and ``metric``, top k per platform and category."""
     return rank_by_policy(eligible(spark, folder, cfg), cfg.top_k, cfg.policy)
 
 
-def _side(spark: SparkSession, folder: str, name: str, cfg: ReportConfig, platforms, time_column: str):
+def _side(spark: SparkSession, folder: Source, name: str, cfg: ReportConfig, platforms, time_column: str):
     raw = read_platform_table(spark, folder, name, platforms)
     if cfg.side_tables_recent:
         raw = recent_scan(raw, cfg.as_of, cfg.look_back_days, time_column)
     return raw
 
 
-def hot_sellers(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+def hot_sellers(spark: SparkSession, folder: Source, cfg: ReportConfig, platforms=None) -> DataFrame:
     """Decoded hot sellers of the given (or configured) platforms."""
     raw = _side(spark, folder, "hot_shell", cfg, platforms or cfg.platforms, "downloadTime")
     return decode_hot_sellers(raw, cfg.run_id)
 
 
-def comments(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+def comments(spark: SparkSession, folder: Source, cfg: ReportConfig, platforms=None) -> DataFrame:
     """Decoded comments of the given (or configured) platforms."""
     raw = _side(spark, folder, "comment_detail", cfg, platforms or cfg.platforms, "creationTime")
     return decode_comments(raw)
 
 
-def comment_provinces(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+def comment_provinces(spark: SparkSession, folder: Source, cfg: ReportConfig, platforms=None) -> DataFrame:
     """Comment provinces of the given (or configured) platforms."""
     raw = _side(spark, folder, "comment_detail", cfg, platforms or cfg.platforms, "creationTime")
     return decode_comment_provinces(raw)
 
 
-def comment_facts(spark: SparkSession, folder: str, cfg: ReportConfig, platforms) -> DataFrame:
+def comment_facts(spark: SparkSession, folder: Source, cfg: ReportConfig, platforms) -> DataFrame:
     """Comments with creation time, product ID and province, in one projection."""
     raw = _side(spark, folder, "comment_detail", cfg, platforms or cfg.platforms, "creationTime")
     return raw.selectExpr(
@@ -75,7 +75,7 @@ def comment_facts(spark: SparkSession, folder: str, cfg: ReportConfig, platforms
     )
 
 
-def history(spark: SparkSession, folder: str, cfg: ReportConfig, platforms=None) -> DataFrame:
+def history(spark: SparkSession, folder: Source, cfg: ReportConfig, platforms=None) -> DataFrame:
     """Decoded crawl history of the given (or configured) platforms."""
     raw = _side(spark, folder, "crawl_history", cfg, platforms or cfg.platforms, "downloadTime")
     return decode_history(raw)

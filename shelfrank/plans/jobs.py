@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import CATEGORIES, LEGACY_POLICY, ReportConfig
-from shelfrank.operators import aggregates, decode, filters, joins, ranking
+from shelfrank.operators import aggregates, decode, filters, history, joins, ranking
 from shelfrank.plans import inputs
 from shelfrank.plans import report as rep
 from shelfrank.session import require_checkpoint_dir
@@ -117,6 +117,21 @@ def union_rankings_job(spark: SparkSession, folder: str, cfg: ReportConfig = STA
     )
 
 
+def ranking_history_job(
+    spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN, first: dt.date = dt.date(2026, 10, 16), step_days: int = 7
+) -> DataFrame:
+    """Weekly ranks of every product up to the run's report date, with the rank of the week before."""
+    since = filters.recent_cutoff_text(first, cfg.look_back_days)
+    raw = read_table(spark, folder, "product_detail").where(F.col("downloadTime").between(since, cfg.as_of.isoformat()))
+    rows = filters.eligible_products(decode.decode_products(raw, cfg.run_id), cfg.categories)
+    return history.ranking_history(rows, first, cfg.as_of, step_days, cfg.look_back_days, cfg.top_k, cfg.policy)
+
+
+def price_history_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Periods of unchanged price of every product, over all its crawls."""
+    return history.price_periods(decode_products_job(spark, folder, cfg))
+
+
 def brand_price_dense_rank_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
     """Platform 1 products at each brand's ten highest distinct prices."""
     raw = read_platform_table(spark, folder, "product_detail", 1)

@@ -21,16 +21,17 @@ from shelfrank.config import LEGACY_POLICY, ReportConfig
 from shelfrank.operators import aggregates, decode, filters, joins, ranking
 from shelfrank.plans import inputs
 from shelfrank.plans.report import ReportParts, ranking_bound
+from shelfrank.session import stable
 from shelfrank.sources.tables import read_platform_table
 
 
 def legacy_parts(spark: SparkSession, folder: str, cfg: ReportConfig, platform: int) -> ReportParts:
-    """The older eligibility and ranking of one platform, cached."""
+    """The older eligibility and ranking of one platform, computed once."""
     cfg = replace(cfg, platforms=(platform,), policy=LEGACY_POLICY)
     raw = read_platform_table(spark, folder, "product_detail", cfg.platforms)
     cutoff = filters.legacy_cutoff_text(dt.datetime.combine(cfg.as_of, dt.time(0, 0)), cfg.look_back_days)
     eligible = filters.eligible_products_since(decode.decode_products(raw, cfg.run_id), cutoff, cfg.categories)
-    ranked = ranking.rank_by_policy(eligible, cfg.top_k, cfg.policy).cache()
+    ranked = stable(ranking.rank_by_policy(eligible, cfg.top_k, cfg.policy))
     return ReportParts(ranked, ranking_bound(cfg), cfg)
 
 

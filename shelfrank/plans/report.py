@@ -4,7 +4,8 @@ comment provinces, plus the hot sellers related to them.
 One plan covers any set of platforms: ``platformID`` is part of every join
 and grouping key, so equal product IDs on two platforms never mix. The
 ranking is the only intermediate result reused several times; it is bounded
-by ``top_k x categories x platforms`` rows and is cached.
+by ``top_k x categories x platforms`` rows and is checkpointed, so nothing
+stays cached after a run.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from shelfrank.operators import aggregates, joins
 from shelfrank.functions.columns import province_key
 from shelfrank.operators.decode import DECODED_PRODUCT_COLUMNS
 from shelfrank.plans import inputs
+from shelfrank.session import stable
+from shelfrank.sources.tables import Source
 
 REPORT_TAIL = ("rank", "productSalesTime", "userProvince")
 # Columns of the product table, in order.
@@ -41,12 +44,9 @@ class ReportParts:
     cfg: ReportConfig
 
 
-def report_parts(spark: SparkSession, folder: str, cfg: ReportConfig, cache: bool = True) -> ReportParts:
-    """The ranking of a run (cached unless told otherwise) and its row bound."""
-    ranked = inputs.ranked(spark, folder, cfg)
-    if cache:
-        ranked = ranked.cache()
-    return ReportParts(ranked, ranking_bound(cfg), cfg)
+def report_parts(spark: SparkSession, folder: Source, cfg: ReportConfig) -> ReportParts:
+    """The ranking of a run, computed once, and its row bound."""
+    return ReportParts(stable(inputs.ranked(spark, folder, cfg)), ranking_bound(cfg), cfg)
 
 
 def selected_ids(parts: ReportParts) -> DataFrame:
@@ -54,7 +54,7 @@ def selected_ids(parts: ReportParts) -> DataFrame:
     return parts.ranked.where(F.col("productID").isNotNull()).select("platformID", "productID").distinct()
 
 
-def matched_comments(spark: SparkSession, folder: str, parts: ReportParts, first_only: bool = True) -> DataFrame:
+def matched_comments(spark: SparkSession, folder: Source, parts: ReportParts, first_only: bool = True) -> DataFrame:
     """Comments of the comment-time platforms matched to selected IDs by row key."""
     platforms = tuple(p for p in parts.cfg.platforms if p in parts.cfg.comment_time_platforms)
     if not platforms:
@@ -64,7 +64,7 @@ def matched_comments(spark: SparkSession, folder: str, parts: ReportParts, first
     return joins.rowkey_matches(comments, ids, first_only=first_only, ids_bound=parts.bound)
 
 
-def comment_statistics(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def comment_statistics(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """First comment times and province counts from one pass over comments.
 
     Each comment row gets its first containment-matched selected ID (on
@@ -73,9 +73,12 @@ def comment_statistics(spark: SparkSession, folder: str, parts: ReportParts) ->
     share one aggregation: ``kind`` 'time' keyed by product (min creation
     time) and 'province' keyed by product and province (count). Both report
     columns read this one result, so the comment table is scanned once and
-    its shuffle is reused.
+    its shuffle is reused. A selection too large for the driver is joined
+    instead.
     """
     cfg = parts.cfg
+    if parts.bound > joins.LOOKUP_ID_LIMIT:
+        return _joined_comment_statistics(spark, folder, parts)
     time_platforms = [p for p in cfg.platforms if p in cfg.comment_time_platforms]
     province_platforms = [p for p in cfg.platforms if p in cfg.province_platforms]
     selected = [
@@ -119,27 +122,39 @@ def comment_statistics(spark: SparkSession, folder: str, parts: ReportParts) ->
     )
 
 
-def first_comment_times(spark: SparkSession, folder: str, parts: ReportParts, stats: DataFrame | None = None) -> DataFrame:
+def _joined_comment_statistics(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
+    """``comment_statistics`` by joins, with one pass over comments for each kind of fact."""
+    key, cfg = ["platformID", "productID"], parts.cfg
+    times = matched_comments(spark, folder, parts).where(F.col("platformID").isin(list(cfg.comment_time_platforms)))
+    provinces = selected_comment_provinces(spark, folder, parts).where(F.col("platformID").isin(list(cfg.province_platforms)))
+    times = times.groupBy(*key).agg(F.min("creationTime").alias("first_comment_time"), F.count("*").alias("comments"))
+    counts = aggregates.province_histogram(provinces, ["platformID"])
+    return times.withColumn("kind", F.lit("time")).unionByName(
+        counts.withColumn("kind", F.lit("province")), allowMissingColumns=True
+    )
+
+
+def first_comment_times(spark: SparkSession, folder: Source, parts: ReportParts, stats: DataFrame | None = None) -> DataFrame:
     """First matched comment time per (platformID, productID)."""
     stats = stats if stats is not None else comment_statistics(spark, folder, parts)
     return stats.where(F.col("kind") == "time").select("platformID", "productID", "first_comment_time")
 
 
-def first_crawl_times(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def first_crawl_times(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """First crawl time per selected (platformID, productID)."""
     history = inputs.history(spark, folder, parts.cfg)
     selected = joins.selected_product_facts(history, parts.ranked, parts.bound)
     return aggregates.first_crawl_time(selected, ["platformID", "productID"])
 
 
-def selected_comment_provinces(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def selected_comment_provinces(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """Comment provinces of the selected products on province platforms."""
     platforms = tuple(p for p in parts.cfg.platforms if p in parts.cfg.province_platforms)
     provinces = inputs.comment_provinces(spark, folder, parts.cfg, platforms or parts.cfg.platforms)
     return joins.selected_product_facts(provinces, parts.ranked, parts.bound)
 
 
-def province_summaries(spark: SparkSession, folder: str, parts: ReportParts, stats: DataFrame | None = None) -> DataFrame:
+def province_summaries(spark: SparkSession, folder: Source, parts: ReportParts, stats: DataFrame | None = None) -> DataFrame:
     """Province count texts per selected (platformID, productID)."""
     stats = stats if stats is not None else comment_statistics(spark, folder, parts)
     histogram = stats.where(F.col("kind") == "province").select("platformID", "productID", "province", "comments")
@@ -167,7 +182,7 @@ def product_comments(stats: DataFrame) -> DataFrame:
     )
 
 
-def enrichment(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def enrichment(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """(platformID, productID, productSalesTime, userProvince) per selected product.
 
     On comment-time platforms the listing time is the first comment time,
@@ -191,12 +206,12 @@ def enrichment(spark: SparkSession, folder: str, parts: ReportParts) -> DataFram
     return out.select("platformID", "productID", time.alias("productSalesTime"), "userProvince")
 
 
-def listing_time(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def listing_time(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """Estimated first-listed time per (platformID, productID)."""
     return enrichment(spark, folder, parts).select("platformID", "productID", "productSalesTime")
 
 
-def report_products(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def report_products(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """The product table of a run: ranked rows, listing time and provinces."""
     ranked = parts.ranked
     cols = [c for c in ranked.columns if c not in ("metric", "rank")]
@@ -205,19 +220,19 @@ def report_products(spark: SparkSession, folder: str, parts: ReportParts) -> Dat
     return out.select(*cols, *REPORT_TAIL)
 
 
-def report_hot_sellers(spark: SparkSession, folder: str, parts: ReportParts) -> DataFrame:
+def report_hot_sellers(spark: SparkSession, folder: Source, parts: ReportParts) -> DataFrame:
     """The hot-seller table of a run: related hot sellers, each once."""
     hot = inputs.hot_sellers(spark, folder, parts.cfg)
     return joins.related_hot_sellers(hot, parts.ranked, parts.bound)
 
 
-def platform_report(spark: SparkSession, folder: str, cfg: ReportConfig, platform: int) -> tuple[DataFrame, DataFrame]:
+def platform_report(spark: SparkSession, folder: Source, cfg: ReportConfig, platform: int) -> tuple[DataFrame, DataFrame]:
     """One platform's (product rows, hot-seller rows) for a run."""
     parts = report_parts(spark, folder, replace(cfg, platforms=(platform,)))
     return report_products(spark, folder, parts), report_hot_sellers(spark, folder, parts)
 
 
-def all_platform_report(spark: SparkSession, folder: str, cfg: ReportConfig) -> tuple[DataFrame, DataFrame]:
+def all_platform_report(spark: SparkSession, folder: Source, cfg: ReportConfig) -> tuple[DataFrame, DataFrame]:
     """All configured platforms in one plan under one run ID."""
     parts = report_parts(spark, folder, cfg)
     return report_products(spark, folder, parts), report_hot_sellers(spark, folder, parts)

@@ -2,7 +2,8 @@
 
 Each file states in plain SQL (DuckDB dialect) what a query returns over
 views named after the crawl tables. They document the queries and serve as
-independent checks of the Spark plans.
+independent checks of the Spark plans. ``:products`` stands for the common
+table expressions of ``_products.sql``: typed and rankable product rows.
 """
 
 from __future__ import annotations
@@ -10,11 +11,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def load(name: str) -> str:
     """Text of the reference SQL of query ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _text(name).replace(":products", _text("_products").rstrip())
 
 
 def names() -> list[str]:
     """Names of all queries that have reference SQL here."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    files = (p.name for p in resources.files(__package__).iterdir())
+    return sorted(name[:-4] for name in files if name.endswith(".sql") and not name.startswith("_"))

@@ -11,8 +11,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.plans.jobs import STANDARD_RUN
 from shelfrank.session import require_checkpoint_dir
-from shelfrank.streaming import comments, runlog
+from shelfrank.streaming import comments, rankings, runlog
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -45,3 +46,8 @@ def province_stream_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_status_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every run and platform, kept by a stream."""
     return runlog.run_status_stream(spark, stream_path(folder, "run_events"), _state_dir(spark, "run-status"))
+
+
+def live_rankings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top products of every platform and category by their newest pages, kept by a stream."""
+    return rankings.live_rankings(spark, stream_path(folder, "product_detail"), _state_dir(spark, "live-rankings"), STANDARD_RUN)

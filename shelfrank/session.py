@@ -54,6 +54,12 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever file system it names."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def build_session(app_name: str = "shelfrank", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: adaptive execution on,
     UTC session time, no web UI, and stream state on disk instead of in memory."""

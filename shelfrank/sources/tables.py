@@ -7,11 +7,17 @@ to the Parquet reader once the plan is known.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import platform_prefix
 
+# Where reports read the shop tables: a folder, or a function that gives the
+# rows of a table (by name) for some platforms.
+Source = str | Callable[[str, tuple[int, ...]], DataFrame]
+
 PRODUCT_COLUMNS: tuple[str, ...] = (
     "rowkey", "platform", "productID", "productName", "productBrand", "productSpec",
     "productPrice", "commentCount", "enshrineCount", "weeklySales", "monthlySales",
@@ -60,7 +66,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_platform_table(
-    spark: SparkSession, folder: str, name: str, platforms: int | tuple[int, ...] | None = None
+    spark: SparkSession, folder: Source, name: str, platforms: int | tuple[int, ...] | None = None
 ) -> DataFrame:
     """A shop table, optionally limited to some platforms.
 
@@ -68,6 +74,8 @@ def read_platform_table(
     the Parquet scan as a pushed filter; with storage partitioned by platform
     it prunes whole folders.
     """
+    if callable(folder):
+        return folder(name, platforms)
     df = read_table(spark, folder, name)
     if platforms is None:
         return df

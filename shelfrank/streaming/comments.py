@@ -79,10 +79,7 @@ def comment_stream_first_time(spark: SparkSession, source: str, state_dir: str,
         f"{state_dir}/counts",
         f"{state_dir}/checkpoint_counts",
     )
-    keys = ["platformID", "productID"]
-    first = upserts.current_rows(spark, f"{state_dir}/first_time", keys, FIRST_TIME_SCHEMA)
-    counts = upserts.current_rows(spark, f"{state_dir}/counts", keys, COUNT_SCHEMA)
-    return first.join(counts, on=keys, how="inner").select(*keys, "first_comment_time", "comments")
+    return stored_first_times(spark, state_dir)
 
 
 def province_stream_counts(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -94,3 +91,23 @@ def province_stream_counts(spark: SparkSession, source: str, state_dir: str, fil
         f"{state_dir}/checkpoint",
     )
     return upserts.current_rows(spark, f"{state_dir}/table", list(groups), PROVINCE_SCHEMA)
+
+
+def compact_first_times(spark: SparkSession, state_dir: str, remove: bool = True) -> None:
+    """Replace the stored changes of ``comment_stream_first_time`` by a snapshot.
+
+    With ``remove`` off, the replaced changes stay until the next compaction;
+    they are not read any more.
+    """
+    for name, schema in (("first_time", FIRST_TIME_SCHEMA), ("counts", COUNT_SCHEMA)):
+        upserts.write_snapshot(spark, f"{state_dir}/{name}", ["platformID", "productID"], schema)
+        if remove:
+            upserts.remove_replaced(spark, f"{state_dir}/{name}")
+
+
+def stored_first_times(spark: SparkSession, state_dir: str) -> DataFrame:
+    """First comment time and distinct comments of every product, as stored under ``state_dir``."""
+    keys = ["platformID", "productID"]
+    first = upserts.current_rows(spark, f"{state_dir}/first_time", keys, FIRST_TIME_SCHEMA)
+    counts = upserts.current_rows(spark, f"{state_dir}/counts", keys, COUNT_SCHEMA)
+    return first.join(counts, on=keys, how="inner").select(*keys, "first_comment_time", "comments")

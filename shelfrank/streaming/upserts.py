@@ -3,38 +3,109 @@
 Each micro-batch's changed rows are written to their own folder, named by
 the batch ID and overwritten if the batch is replayed after a failure, so a
 restart never double-writes. The current table is the latest row of every
-key across batches. A table format with MERGE would fold the log in place;
-this sink needs only Parquet.
+key across batches.
+
+Compaction keeps the log short. It writes the current table as a snapshot
+named after the newest batch in it, then removes the batches that this makes
+superfluous. Readers take the newest complete snapshot and the batches after
+it, so they see the same rows before, between and after the two steps, and a
+compaction that stopped half-way is finished by the next one.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.session import folder_exists
+
+# Folders that this process has written. Compaction removes no others.
+_written: set[str] = set()
+
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending a batch's rows to the log."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        _written.add(folder)
 
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """The log's fully written folders of a kind, by number."""
+    if not folder_exists(spark, path):
+        return {}
+    files, root = _file_system(spark, path)
+    names = [x.getPath().getName() for x in files.listStatus(root)]
+    found = {int(m[1]): f"{path}/{name}" for name in names if (m := re.fullmatch(rf"{kind}=(\d+)", name))}
+    return {number: folder for number, folder in found.items() if folder_exists(spark, f"{folder}/_SUCCESS")}
+
+
+def live_folders(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """(folders that make up the current table, oldest first; folders that a snapshot has replaced)."""
+    snapshots, batches = _complete(spark, path, "snapshot"), _complete(spark, path, "batch_id")
+    newest = max(snapshots, default=-1)
+    live = [snapshots[newest]] if snapshots else []
+    live += [batches[number] for number in sorted(batches) if number > newest]
+    return live, [folder for folder in [*snapshots.values(), *batches.values()] if folder not in live]
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The latest row of each key in an upsert log."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema + ", batch_id bigint")
-    log = reader.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    live, _ = live_folders(spark, path)
+    if not live:
+        return spark.createDataFrame([], schema)
+    number = F.regexp_extract(F.input_file_name(), r"/(?:snapshot|batch_id)=(\d+)/[^/]*$", 1).cast("long")
+    log = spark.read.schema(schema).parquet(*live).withColumn("_batch", number)
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def write_snapshot(spark: SparkSession, path: str, keys: list[str], schema: str) -> None:
+    """Store the current table as the snapshot of all batches so far.
+
+    Not while the stream is running: a batch that comes in meanwhile would
+    have a smaller number than the rows it brings.
+    """
+    live, _ = live_folders(spark, path)
+    if live and "/batch_id=" in live[-1]:
+        folder = f"{path}/snapshot={live[-1].rpartition('=')[2]}"
+        current_rows(spark, path, keys, schema).write.mode("overwrite").parquet(folder)
+        _written.add(folder)
+
+
+def remove_replaced(spark: SparkSession, path: str) -> list[str]:
+    """Remove what the newest snapshot has replaced.
+
+    Only folders written by this process are removed. Those of earlier runs,
+    which are returned, are no longer read and can be deleted at any time.
+    """
+    _, replaced = live_folders(spark, path)
+    for folder in sorted(_written.intersection(replaced)):
+        files, at = _file_system(spark, folder)
+        files.delete(at, True)
+        _written.discard(folder)
+    return [folder for folder in replaced if folder_exists(spark, folder)]
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> list[str]:
+    """Replace all batches so far by one snapshot; see ``write_snapshot`` and ``remove_replaced``."""
+    write_snapshot(spark, path, keys, schema)
+    return remove_replaced(spark, path)
+
+
 def run_to_end(
     updates: DataFrame, sink: str, checkpoint: str, query_name: str | None = None
 ) -> None:

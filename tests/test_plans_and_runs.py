@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.config import STATUS_FAILED, STATUS_FINISHED, STATUS_RUNNING, STATUS_SUBMITTED
+from shelfrank.operators import joins
 from shelfrank.plans import cell_jobs, jobs, report_runs, simhash_jobs
+from shelfrank.sources.tables import read_platform_table
 from tests.conftest import data_dir
 
 
@@ -74,6 +76,39 @@ def test_failed_platform_is_logged(spark, scratch_dir):
     assert len(failed) == 1 and failed[0].platformID == 1 and failed[0].mark
 
 
+def test_other_platforms_finish_when_one_fails(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+
+    def source(table, platforms):
+        if table == "comment_detail" and 2 in platforms:
+            raise OSError("no comments today")
+        return read_platform_table(spark, folder, table, platforms)
+
+    assert report_runs.run_platforms(spark, source, scratch_dir, jobs.STANDARD_RUN) == [2]
+    events = report_runs.report_events(spark, f"{scratch_dir}/run_log", jobs.STANDARD_RUN.run_id).collect()
+    stored = report_runs.stored_products(spark, scratch_dir, jobs.STANDARD_RUN.run_id)
+    for platform in (1, 2, 3):
+        own = sorted((x for x in events if x.platformID == platform), key=lambda x: x.position)
+        last = STATUS_FAILED if platform == 2 else STATUS_FINISHED
+        assert [x.statusValue for x in own] == [STATUS_SUBMITTED, STATUS_RUNNING, last]
+        assert [x.eventTime for x in own] == sorted(x.eventTime for x in own)
+        assert own[2].product_rows == (None if platform == 2 else stored.where(F.col("platformID") == platform).count())
+        assert ("no comments today" in own[2].mark) if platform == 2 else own[2].mark is None
+
+
+def test_a_report_leaves_nothing_cached(spark, scratch_dir):
+    spark.catalog.clearCache()
+    report_runs.run_report(spark, data_dir("sf0.001"), scratch_dir, jobs.STANDARD_RUN)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_large_selections_are_joined(spark, monkeypatch):
+    folder = data_dir("sf0.01")
+    expected = sorted(map(str, jobs.all_platform_report_job(spark, folder).collect()))
+    monkeypatch.setattr(joins, "LOOKUP_ID_LIMIT", 0)
+    assert sorted(map(str, jobs.all_platform_report_job(spark, folder).collect())) == expected
+
+
 def test_command_line_report(spark, scratch_dir):
     from shelfrank.__main__ import main
 

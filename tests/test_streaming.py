@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
 from shelfrank.plans import sql as reference
 from shelfrank.plans import stream_jobs
-from shelfrank.streaming import comments, runlog
+from shelfrank.plans.jobs import STANDARD_RUN
+from shelfrank.streaming import comments, rankings, runlog, upserts
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -20,6 +22,7 @@ from tests.conftest import data_dir
         ("comment_stream_first_time", stream_jobs.comment_stream_first_time_job),
         ("province_stream_counts", stream_jobs.province_stream_counts_job),
         ("run_status_stream", stream_jobs.run_status_stream_job),
+        ("live_rankings", stream_jobs.live_rankings_job),
     ],
 )
 def test_stream_equals_batch(spark, tables, name, job):
@@ -34,10 +37,10 @@ def _split(spark, table, source, parts):
     return df
 
 
-@pytest.mark.parametrize("kind", ["first_time", "provinces", "status"])
+@pytest.mark.parametrize("kind", ["first_time", "provinces", "status", "rankings"])
 def test_batches_repeats_and_restart(spark, scratch_dir, kind):
     folder = data_dir("odd")
-    table = "run_events" if kind == "status" else "comment_detail"
+    table = {"status": "run_events", "rankings": "product_detail"}.get(kind, "comment_detail")
     source = os.path.join(scratch_dir, "in")
     state = os.path.join(scratch_dir, "state")
     df = spark.read.parquet(f"{folder}/{table}.parquet")
@@ -46,6 +49,7 @@ def test_batches_repeats_and_restart(spark, scratch_dir, kind):
         "first_time": comments.comment_stream_first_time,
         "provinces": comments.province_stream_counts,
         "status": runlog.run_status_stream,
+        "rankings": partial(rankings.live_rankings, cfg=STANDARD_RUN),
     }[kind]
     # First two pieces, one file per micro-batch, then stop.
     for i in range(2):
@@ -57,5 +61,44 @@ def test_batches_repeats_and_restart(spark, scratch_dir, kind):
     pieces[0].write.parquet(os.path.join(source, "p0-again"))
     got = run(spark, os.path.join(source, "*"), state, files_per_batch=2)
     name = {"first_time": "comment_stream_first_time", "provinces": "province_stream_counts",
-            "status": "run_status_stream"}[kind]
+            "status": "run_status_stream", "rankings": "live_rankings"}[kind]
     assert_same_rows(got, folder, reference.load(name))
+
+
+def test_compaction_stopped_half_way(spark, scratch_dir):
+    folder, name = data_dir("odd"), "comment_stream_first_time"
+    source, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    pieces = spark.read.parquet(f"{folder}/comment_detail.parquet").randomSplit([1.0] * 6, seed=5)
+
+    def deliver(numbers, again=""):
+        for i in numbers:
+            pieces[i].write.parquet(os.path.join(source, f"p{i}{again}"))
+        return comments.comment_stream_first_time(spark, os.path.join(source, "*"), state, files_per_batch=1)
+
+    def live(log):
+        return [os.path.basename(x) for x in upserts.live_folders(spark, f"{state}/{log}")[0]]
+
+    before = sorted(deliver(range(3)).collect())
+    batches = live("counts")
+    assert len(batches) > 2
+    comments.compact_first_times(spark, state, remove=False)
+    assert len(live("counts")) == 1 and all(os.path.exists(f"{state}/counts/{x}") for x in batches)
+    assert sorted(comments.stored_first_times(spark, state).collect()) == before
+    # The stream goes on after the stop, and some comments come again.
+    deliver(range(3, 6))
+    assert_same_rows(deliver([0, 4], "-again"), folder, reference.load(name))
+    for _ in range(2):
+        comments.compact_first_times(spark, state)
+        assert [x for x in os.listdir(f"{state}/counts") if not x.startswith(".")] == live("counts")
+        assert len(live("counts")) == len(live("first_time")) == 1
+        assert_same_rows(comments.stored_first_times(spark, state), folder, reference.load(name))
+
+
+def test_compaction_leaves_folders_of_earlier_runs(spark, scratch_dir, monkeypatch):
+    keys, schema = ["k"], "k int, v string"
+    for number, v in enumerate("ab"):
+        upserts.batch_writer(scratch_dir)(spark.createDataFrame([(1, v), (number + 2, v)], schema), number)
+    monkeypatch.setattr(upserts, "_written", set())
+    assert len(upserts.compact(spark, scratch_dir, keys, schema)) == 2
+    assert sorted(tuple(x) for x in upserts.current_rows(spark, scratch_dir, keys, schema).collect()) == [(1, "b"), (2, "a"), (3, "b")]
+    assert upserts.current_rows(spark, f"{scratch_dir}/none", keys, schema).count() == 0
