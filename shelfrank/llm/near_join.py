@@ -325,12 +325,13 @@ def similar_nodes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(node, component) of all nodes with a link.
 
     ``sets`` as from ``candidate_sets``, checkpointed. Every column's members
-    are compared with one pivot. What is then still in different components
+    are compared with one pivot, the first in an order of all nodes, so that
+    similar nodes mostly have the same one. What is then still in different components
     though it meets in a column is multiplied block by block.
     """
     entries = stable(sets.select("node", "size", F.explode("prefix").alias("shingle")))
     pivots = entries.groupBy("shingle").agg(
-        F.count("*").alias("members"), F.min_by(F.struct("node", "size"), F.xxhash64("node", "shingle")).alias("pivot")
+        F.count("*").alias("members"), F.min_by(F.struct("node", "size"), F.xxhash64("node")).alias("pivot")
     )
     pairs = (
         entries.join(pivots.where("members > 1"), "shingle")
