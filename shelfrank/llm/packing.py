@@ -46,7 +46,7 @@ class ChunkTokens(dict):
     word. The chunks of the last ``LIMIT`` misses stay at hand.
     """
 
-    LIMIT = 400_000
+    LIMIT = 600_000
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -93,8 +93,8 @@ class ChunkTokens(dict):
             self._encode_all([x for x in new if not self._is_word(x)], False)
 
     def _encode_all(self, new: list[str], are_words: bool) -> None:
-        for start in range(0, len(new), 2000):
-            part = new[start : start + 2000]
+        for start in range(0, len(new), 200):
+            part = new[start : start + 200]
             words = np.array([1 if are_words else len(self.words.findall(x.lower())) for x in part])
             ids = self._encode(" ".join(part), are_words)
             ends = np.flatnonzero(self.ends[ids]) + 1
@@ -111,10 +111,13 @@ class ChunkTokens(dict):
                 self.older = dict(self)
                 self.clear()
             split = [self._chunks(text) for text in texts[start : start + 500]]
-            if new := set().union(*split).difference(self):
+            found = [list(map(self.get, chunks)) for chunks in split]
+            if new := {x for chunks, ids in zip(split, found) if None in ids for x, known in zip(chunks, ids) if known is None}:
                 self._learn(list(new))
-            for chunks in split:
-                yield np.frombuffer(b"".join(map(self.__getitem__, chunks)), np.uint32)
+            for chunks, ids in zip(split, found):
+                if None in ids:
+                    ids = [self[x] if known is None else known for x, known in zip(chunks, ids)]
+                yield np.frombuffer(b"".join(ids), np.uint32)
 
 
 @functools.cache
@@ -186,8 +189,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int
 def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
     """``pieces`` with the sequence_id and offset that first-fit decreasing gives them.
 
-    Each partition is one group. Sequences of different groups have different
-    ids; offsets in a sequence leave no gap.
+    Each partition is one group, to which a hash deals the pieces. Sequences
+    of different groups have different ids; offsets in a sequence leave no gap.
     """
     pieces = stored(pieces)
     groups = max(1, -(-pieces.count() // group))
@@ -196,7 +199,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
-        held = pa.Table.from_batches(held)
+        held = pa.Table.from_batches(held).combine_chunks()
         sizes = held.column("length").to_numpy()
         order = np.argsort(-sizes, kind="stable")
         free = FreeSpace(len(order), length)
@@ -210,7 +213,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
 
     columns = ", ".join(f"`{x}` {kind}" for x, kind in pieces.dtypes)
     return (
-        pieces.repartition(groups)
+        pieces.repartition(groups, "doc_id", "start", "ids_crc32")
         .withColumn("group", F.spark_partition_id().cast("long"))
         .mapInArrow(run, f"{columns}, sequence_id long, offset long")
     )
