@@ -57,8 +57,9 @@ def leaf_blocks(page: str) -> Iterator[tuple[int, frozenset[str], str, float]]:
             if stack[k][0] in stop:
                 return
 
+    last = page.rfind(">") + 1
     while at < len(page):
-        tag = TAG.search(page, at)
+        tag = TAG.search(page, at, last) if at < last else None
         text = page[at : tag.start() if tag else len(page)]
         if text and not stack[-1][2]:
             if not parts:
@@ -69,10 +70,12 @@ def leaf_blocks(page: str) -> Iterator[tuple[int, frozenset[str], str, float]]:
             break
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                break
             continue
         if name not in INLINE:
             yield from block()
-        elif name == "br":
+        elif name == "br" and parts:
             parts.append(" ")
         if tag[1]:
             close({name}, none)

@@ -79,7 +79,7 @@ def _email(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
 
 def _ip(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
     found = IP.match(text, _back(text, at, stop))
-    return found and (*found.span(), all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in found.group().split(".")))
+    return found and (*found.span(), all(len(x) < 4 and int(x or 0) < 256 for x in (y.lstrip("0") for y in found.group().split("."))))
 
 
 def _card(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
@@ -99,8 +99,8 @@ def _address(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
     start = at
     while start > stop and text[start - 1].isascii() and text[start - 1].isalpha():
         start -= 1
-    found = REST_OF_ADDRESS.match(text, at)
-    return (start, at + len(found.group().rstrip(".,;:!?)")), True) if found and start < at else None
+    found = REST_OF_ADDRESS.match(text, at) if start < at else None
+    return (start, at + len(found.group().rstrip(".,;:!?)")), True) if found else None
 
 
 def _account(text: str, at: int, stop: int) -> tuple[int, int, bool] | None:
@@ -157,7 +157,8 @@ def private_spans(docs: DataFrame) -> DataFrame:
 
     Positions count code points, the end is exclusive. Kinds are email, ip,
     card and phone; web addresses (address); and identifiers and secrets that
-    follow a cue (account). A null or empty text has no spans.
+    follow a cue (account). A null or empty text has no spans. Repeated rows
+    come back as often as they occur; an empty table gives no rows.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

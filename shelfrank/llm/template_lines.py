@@ -23,7 +23,7 @@ from shelfrank.session import stable
 DOCUMENTS = 10
 # Leading tokens that the tree looks at.
 DEPTH = 3
-# Share of constant tokens that a template with variable words needs.
+# Share of constant tokens that a template with variable words needs beyond the leading ones.
 CONSTANT = 0.6
 
 VARIABLE = "<*>"
@@ -46,7 +46,7 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def recurring_lines(lines: DataFrame, found: DataFrame, documents: int, constant: float) -> DataFrame:
+def recurring_lines(lines: DataFrame, found: DataFrame, documents: int, depth: int, constant: float) -> DataFrame:
     """The line_key of all lines that recur or have a recurring template.
 
     ``lines`` as from ``_lines``; ``found`` is the same without ``masked``.
@@ -61,8 +61,10 @@ def recurring_lines(lines: DataFrame, found: DataFrame, documents: int, constant
         .withColumnRenamed("n", "common")
     )
     # The constant tokens are as common as the rarest of those that make up the least share.
-    needed = F.greatest(F.lit(1), F.ceil(F.round(constant * F.size("tokens"), 6))).cast("int")
-    least = F.get(F.sort_array(F.transform("tokens", lambda x: x["common"]), asc=False), needed - 1)
+    # All lines of a leaf have the same leading tokens, which therefore say nothing.
+    later = F.filter("tokens", lambda x: x["place"] >= depth)
+    needed = F.greatest(F.lit(1), F.ceil(F.round(constant * F.size(later), 6))).cast("int")
+    least = F.get(F.sort_array(F.transform(later, lambda x: x["common"]), asc=False), needed - 1)
     fixed = F.filter(F.array_sort("tokens"), lambda x: x["common"] >= F.col("least"))
     templates = (
         tokens.drop("n").join(frequent, ["leaf", "place", "token"], "left")
@@ -88,12 +90,16 @@ def drop_template_lines(
     spaces separate their tokens. A
     null text becomes an empty one. Rows with the same doc_id count as one
     document where documents are counted, and each comes back.
+
+    ``documents`` is the number of documents that make a line or template
+    recurring. In a larger corpus more ordinary sentences reach it by chance,
+    so raise it with the corpus: to what a site's own boilerplate surpasses.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     lines = _lines(docs, depth)
     found = stable(lines.drop("masked"))
-    dropped = found.join(recurring_lines(lines, found, documents, constant), "line_key", "left_semi")
+    dropped = found.join(recurring_lines(lines, found, documents, depth, constant), "line_key", "left_semi")
     marked = dropped.groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("numbers"))
     marked = marked.withColumnsRenamed({"doc_id": "id", "text_key": "key"})
     # The kept lines are those between one dropped line and the next.
