@@ -17,6 +17,7 @@ import uuid
 from shelfrank.config import ReportConfig
 from shelfrank.operators import corpus, topics
 from shelfrank.plans import report_runs
+from shelfrank.plans.corpus_jobs import TRAINING_PARTITIONS
 from shelfrank.plans.topic_report import corpus_topic_report
 from shelfrank.session import build_session
 from shelfrank.sources.jdbc import Database
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     top.add_argument("--vocab-size", type=int, default=corpus.VOCAB_SIZE)
     top.add_argument("--checkpoint-dir", default=None, help="shared folder, default spark.checkpoint.dir")
     top.add_argument("--checkpoint-interval", type=int, default=topics.CHECKPOINT_INTERVAL)
+    top.add_argument("--partitions", type=int, default=TRAINING_PARTITIONS, help="parts that training works in")
     for command in (rep, res):
         command.add_argument("--database", default=None, help="JDBC URL of a database that also gets the report")
         command.add_argument("--driver", default=None, help="JDBC driver class")
@@ -69,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_text_lines(spark, args.text_files)
         result = corpus_topic_report(
             spark, lines, args.out, args.algorithm, args.vocab_size, args.checkpoint_dir,
-            args.topics, args.iterations, args.checkpoint_interval,
+            args.topics, args.iterations, args.checkpoint_interval, args.partitions,
         )
         result.terms.write.mode("overwrite").parquet(f"{args.out}/topic_terms")
         print(json.dumps(result.summary))

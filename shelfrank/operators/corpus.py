@@ -48,10 +48,12 @@ def clean_corpus(docs: DataFrame, pattern: str = CLEANING_PATTERN, replacement:
 
 
 def tokenize_corpus(cleaned: DataFrame) -> DataFrame:
-    """Lower-case and split on runs of white space; empty tokens dropped."""
-    # Two letters whose full lower-case form differs from the simple one.
-    simple = F.translate("clean_text", "\u0130\u03a3", "i\u03c3")
-    pieces = F.split(F.lower(simple), TOKEN_SEPARATORS)
+    """Lower-case and split on runs of white space; empty tokens dropped.
+
+    Lower case is Unicode's full mapping: a capital I with a dot keeps it as
+    a character of its own, and a sigma at the end of a word is a final one.
+    """
+    pieces = F.split(F.lower("clean_text"), TOKEN_SEPARATORS)
     return cleaned.select(*DOC_KEY, F.filter(pieces, lambda t: t != F.lit("")).alias("tokens"))
 
 

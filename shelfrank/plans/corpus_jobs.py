@@ -99,8 +99,13 @@ class FittedTopics:
     documents: int
 
 
-def fit(lines: DataFrame, algorithm: str = "em", vocab_size: int = corpus.VOCAB_SIZE) -> FittedTopics:
-    """Prepare the corpus and fit a topic model on it.
+def fit(
+    lines: DataFrame,
+    algorithm: str = "em",
+    vocab_size: int = corpus.VOCAB_SIZE,
+    partitions: int = TRAINING_PARTITIONS,
+) -> FittedTopics:
+    """Prepare the corpus and fit a topic model on it, in ``partitions`` parts.
 
     Training checkpoints to the session's checkpoint folder (set one first
     to choose where), every ``topics.CHECKPOINT_INTERVAL`` iterations.
@@ -113,7 +118,7 @@ def fit(lines: DataFrame, algorithm: str = "em", vocab_size: int = corpus.VOCAB_
     prepared = prepare(lines, vocab_size)
     vocabulary = stable(prepared.vocabulary)
     model = corpus.count_vector_model(vocabulary)
-    vectors = stable(spread(corpus.count_vectors(prepared.tokens, model)))
+    vectors = stable(spread(corpus.count_vectors(prepared.tokens, model), partitions))
     documents = vectors.count()
     fitted = topics.fit_topics(vectors, algorithm, documents=documents)
     return FittedTopics(fitted, vocabulary, vectors, documents)
@@ -138,21 +143,23 @@ def em_topics(spark: SparkSession, folder: str, model_dir: str | None) -> Fitted
     return load(lines, model_dir) if model_dir else fit(lines, "em")
 
 
-def lda_em_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+def lda_em_job(
+    spark: SparkSession, folder: str, model_dir: str | None = None, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Topic-term weights of an EM-fitted model, saved for later scoring.
 
     The model goes to ``model_dir``, by default a new folder in the shared
     checkpoint location, where training also checkpoints. The jobs below read
     it from there when they are given the folder, and don't train again.
     """
-    fitted = fit(corpus_lines(spark, folder), "em")
+    fitted = fit(corpus_lines(spark, folder), "em", partitions=partitions)
     save(fitted, model_dir or f"{require_checkpoint_dir(spark)}/lda-em-{uuid.uuid4().hex}")
     return topics.topic_term_weights(fitted.model, fitted.vocabulary)
 
 
-def lda_online_job(spark: SparkSession, folder: str) -> DataFrame:
+def lda_online_job(spark: SparkSession, folder: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Topic-term weights of an LDA model fitted by online variational inference."""
-    fitted = fit(corpus_lines(spark, folder), "online")
+    fitted = fit(corpus_lines(spark, folder), "online", partitions=partitions)
     return topics.topic_term_weights(fitted.model, fitted.vocabulary)
 
 

@@ -2,12 +2,13 @@
 
 Each file states in plain SQL (DuckDB dialect) what a query returns over
 views named after the crawl tables. They document the queries and serve as
-independent checks of the Spark plans. ``:products`` stands for the common
-table expressions of ``_products.sql``: typed and rankable product rows.
+independent checks of the Spark plans. ``:name`` in a file stands for the
+common table expressions of ``_name.sql``, which several queries share.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -17,7 +18,7 @@ def _text(name: str) -> str:
 
 def load(name: str) -> str:
     """Text of the reference SQL of query ``name``."""
-    return _text(name).replace(":products", _text("_products").rstrip())
+    return re.sub(r"(?<=[ \n]):([a-z]+)\b", lambda m: _text(f"_{m[1]}").rstrip(), _text(name))
 
 
 def names() -> list[str]:

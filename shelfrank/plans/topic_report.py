@@ -37,12 +37,14 @@ def corpus_topic_report(
     k: int = topics.TOPICS,
     iterations: int = topics.ITERATIONS,
     checkpoint_interval: int = topics.CHECKPOINT_INTERVAL,
+    partitions: int = corpus_jobs.TRAINING_PARTITIONS,
 ) -> TopicReport:
     """Run the topic job on ``lines`` (file_name, line_no, text).
 
     Writes ``corpus`` (lines with their document IDs), ``vocabulary``,
     ``model`` and ``summary.json`` under ``out_dir``. ``checkpoint_dir``,
-    when given, becomes the folder training checkpoints go to.
+    when given, becomes the folder training checkpoints go to. Training works
+    in ``partitions`` parts; a larger corpus needs more.
     """
     if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
@@ -53,7 +55,7 @@ def corpus_topic_report(
     prepared.vocabulary.write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
     vocabulary = spark.read.parquet(f"{out_dir}/vocabulary")
     vectorizer = corpus.count_vector_model(vocabulary)
-    vectors = stable(corpus_jobs.spread(corpus.count_vectors(prepared.tokens, vectorizer)))
+    vectors = stable(corpus_jobs.spread(corpus.count_vectors(prepared.tokens, vectorizer), partitions))
     counts = corpus.term_count_rows(prepared.tokens, vocabulary)
     figures = corpus.corpus_summary(documents, vocabulary, counts).collect()[0].asDict()
     prepared_at = time.perf_counter()

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import corpus, topics
-from shelfrank.plans import corpus_jobs
+from shelfrank.plans import corpus_jobs, topic_selection
 from shelfrank.plans import sql as reference
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
 SQL_QUERIES = {
@@ -52,6 +52,17 @@ def test_tokens_and_stop_words(spark):
     assert kept[4] == ["洗发水", "😀", "ok"]
 
 
+def test_lower_case_is_the_full_mapping(spark, scratch_dir):
+    texts = ["İstanbul", "ΟΔΟΣ ΣΟΦΟΣ, Σ", "ΑΣ.ΣΑ"]
+    _lines(spark, texts).write.parquet(f"{scratch_dir}/corpus_lines.parquet")
+    tokens = corpus_jobs.tokenize_corpus_job(spark, scratch_dir)
+    found = [x.tokens for x in tokens.orderBy("line_no").collect()]
+    assert found[0] == ["i\u0307stanbul"] and found[1] == ["οδος", "σοφος,", "σ"]
+    _, expected = duckdb_rows(f"{scratch_dir}", reference.load("tokenize_corpus").replace(
+        "FROM corpus_lines", f"FROM '{scratch_dir}/corpus_lines.parquet/*.parquet'"))
+    assert [row[2] for row in sorted(expected)][:2] == found[:2]
+
+
 def test_summary_of_one_document(spark):
     lines = _lines(spark, ["spark spark data"])
     prepared = corpus_jobs.prepare(lines)
@@ -156,3 +167,33 @@ def test_em_model_is_saved_and_not_trained_again(spark, scratch_dir, monkeypatch
     assert corpus_jobs.lda_avg_log_likelihood_job(spark, folder, target).first()[0] < 0
     documents = corpus_jobs.corpus_lines(spark, folder).count()
     assert corpus_jobs.document_topics_job(spark, folder, target).count() == topics.TOPICS * documents
+
+
+def test_topic_counts_are_compared_on_unseen_documents(spark, scratch_dir):
+    lines = corpus_jobs.corpus_lines(spark, data_dir("sf0.001"))
+    settings = topic_selection.Settings(topic_counts=(7, 2, 4), iterations=5, partitions=4)
+    held_out = F.col("line_no") % 5 == 0
+
+    def run(name):
+        found = topic_selection.select_topic_count(lines, held_out, f"{scratch_dir}/{name}", settings)
+        return sorted(found.collect())
+
+    found = run("first")
+    assert [x.topics for x in found] == [2, 4, 7]
+    assert len({x[1:4] for x in found}) == 1
+    assert all(math.isfinite(x.log_perplexity) and x.log_perplexity > 0 for x in found)
+    assert [x.best for x in found] == [x.log_perplexity == min(y.log_perplexity for y in found) for x in found]
+    assert [x.best for x in run("second")] == [x.best for x in found]
+
+    kept = corpus_jobs.prepare(lines).tokens
+    terms = {x.term for x in kept.where(~held_out).select(F.explode("tokens").alias("term")).distinct().collect()}
+    unseen = [t for x in kept.where(held_out).collect() for t in x.tokens if t in terms]
+    assert found[0].heldout_tokens == len(unseen) and found[0].vocabulary_size == len(terms) < corpus.VOCAB_SIZE
+    stored = corpus_jobs.load(lines, f"{scratch_dir}/first")
+    assert stored.model.getK() == next(x.topics for x in found if x.best)
+    assert stored.vocabulary.count() == len(terms)
+
+
+def test_no_choice_without_held_out_tokens(spark, scratch_dir):
+    found = topic_selection.select_topic_count(_lines(spark, ["spark data", "more data"]), F.lit(False), f"{scratch_dir}/m").collect()
+    assert [(x.heldout_tokens, x.log_perplexity, x.best) for x in found] == [(0, None, False)] * 3
