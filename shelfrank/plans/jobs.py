@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import CATEGORIES, LEGACY_POLICY, ReportConfig
-from shelfrank.operators import aggregates, decode, filters, history, joins, ranking
+from shelfrank.operators import aggregates, decode, filters, history, joins, market, ranking
 from shelfrank.plans import inputs
 from shelfrank.plans import report as rep
 from shelfrank.session import require_checkpoint_dir
@@ -132,6 +132,22 @@ def price_history_job(spark: SparkSession, folder: str, cfg: ReportConfig = STAN
     return history.price_periods(decode_products_job(spark, folder, cfg))
 
 
+def shop_price_comparison_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Current prices of the same article in the three shops."""
+    return market.shop_price_comparison(decode_products_job(spark, folder, cfg))
+
+
+def brand_market_share_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Monthly sales and market share of every brand, shop and category."""
+    return market.brand_market_share(decode_products_job(spark, folder, cfg))
+
+
+def recrawl_list_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
+    """Known products whose own page is missing or older than the look-back."""
+    tables = (read_table(spark, folder, name) for name in ("product_detail", "hot_shell", "comment_detail", "crawl_history"))
+    return market.recrawl_list(*tables, since=filters.recent_cutoff_text(cfg.as_of, cfg.look_back_days))
+
+
 def brand_price_dense_rank_job(spark: SparkSession, folder: str, cfg: ReportConfig = STANDARD_RUN) -> DataFrame:
     """Platform 1 products at each brand's ten highest distinct prices."""
     raw = read_platform_table(spark, folder, "product_detail", 1)
