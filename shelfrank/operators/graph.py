@@ -5,7 +5,8 @@ smallest label among itself and its neighbours, then jumps pointers (a node
 takes its label's label), which shortens chains by half each round. Rounds
 repeat until no label changes. Every round's labels are checkpointed to the
 shared checkpoint folder, so lineage stays one round long and a lost
-executor costs one round, not the whole computation.
+executor costs one round, not the whole computation. The edges of a node with
+very many neighbours are worked on in several parts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.skew import heavy_keys, split_join
 from shelfrank.session import stable
 
 
@@ -28,9 +30,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .where(F.col("node") != F.col("nbr"))
         .distinct()
     )
+    hubs = heavy_keys(both, "nbr")
     labels = stable(both.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label")))
     while True:
-        offered = both.join(labels.withColumnRenamed("node", "nbr"), on="nbr").select("node", "label")
+        offered = split_join(both, labels.withColumnRenamed("node", "nbr"), "nbr", hubs).select("node", "label")
         merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = merged.join(parent, on="label", how="left").select(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions import simhash as sh
-from shelfrank.operators import simhash
+from shelfrank.operators import graph, simhash, skew
 from shelfrank.plans import simhash_jobs
 from tests.conftest import data_dir
 
@@ -231,3 +231,24 @@ def test_smaller_index_costs_less_and_finds_nearly_all(spark):
     all_rows, all_candidates = size(simhash.block_key_masks(simhash.MAX_DISTANCE, simhash.MAX_DISTANCE + 3))
     assert rows < all_rows and candidates <= all_candidates
     assert simhash.approx_near_duplicate_pairs(fps).count() >= 0.95 * simhash.near_duplicate_pairs(fps).count()
+
+
+def test_split_keys_give_the_same_pairs_and_groups(spark, monkeypatch):
+    folder = data_dir("odd")
+    jobs = (simhash_jobs.simhash_near_duplicates_job, simhash_jobs.near_duplicate_groups_job)
+    expected = [sorted(map(str, job(spark, folder).collect())) for job in jobs]
+    monkeypatch.setattr(skew, "ROWS", 1)
+    split = []
+    plain = skew.heavy_keys
+    for module in (simhash, graph):
+        monkeypatch.setattr(module, "heavy_keys", lambda *x: split.append(plain(*x)) or split[-1])
+    assert [sorted(map(str, job(spark, folder).collect())) for job in jobs] == expected
+    assert any(split)
+
+
+def test_rows_of_a_heavy_key_are_dealt_out(spark):
+    many = spark.range(1000).selectExpr("if(id < 900, 1L, id) AS k", "id AS v")
+    few = spark.createDataFrame([(1, "a"), (950, "b"), (5000, "c")], "k long, w string")
+    joined = skew.split_join(many, few, "k", [1])
+    assert sorted(tuple(x) for x in joined.collect()) == sorted(tuple(x) for x in many.join(few, "k").collect())
+    assert joined.columns == ["k", "v", "w"]
