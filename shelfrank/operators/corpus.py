@@ -12,6 +12,8 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import maybe_broadcast
+
 DOC_KEY = ("file_name", "line_no")
 
 # What the cleaning pass deletes, in one left-to-right pass: list numbering
@@ -82,14 +84,14 @@ def corpus_vocabulary(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFr
     return top.select((F.row_number().over(order) - 1).cast("int").alias("term_index"), "term", "frequency")
 
 
-def term_count_rows(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def term_count_rows(tokens: DataFrame, vocabulary: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Vocabulary-term counts per document, one row per (document, term).
 
-    The vocabulary is bounded by its configured size and is broadcast. The
+    The vocabulary is broadcast if its greatest size, ``vocab_size``, allows. The
     counts are combined map-side, so the shuffle carries one row per output
     row; documents are never gathered whole.
     """
-    vocab = F.broadcast(vocabulary.select("term", "term_index"))
+    vocab = maybe_broadcast(vocabulary.select("term", "term_index"), vocab_size)
     terms = tokens.select(*DOC_KEY, F.explode("tokens").alias("term"))
     return (
         terms.join(vocab, on="term", how="inner")

@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import maybe_broadcast
+
 TOPICS = 9
 ITERATIONS = 10
 SEED = 20270101
@@ -73,7 +75,7 @@ def topic_term_weights(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
         F.col("t.termIndices").cast("int").alias("term_index"),
         F.col("t.termWeights").alias("weight"),
     )
-    vocab = F.broadcast(vocabulary.select("term_index", "term"))
+    vocab = maybe_broadcast(vocabulary.select("term_index", "term"), size)
     return rows.join(vocab, on="term_index", how="inner").select("topic", "term_index", "term", "weight")
 
 

@@ -56,7 +56,7 @@ def corpus_topic_report(
     vocabulary = spark.read.parquet(f"{out_dir}/vocabulary")
     vectorizer = corpus.count_vector_model(vocabulary)
     vectors = stable(corpus_jobs.spread(corpus.count_vectors(prepared.tokens, vectorizer), partitions))
-    counts = corpus.term_count_rows(prepared.tokens, vocabulary)
+    counts = corpus.term_count_rows(prepared.tokens, vocabulary, vocab_size)
     figures = corpus.corpus_summary(documents, vocabulary, counts).collect()[0].asDict()
     prepared_at = time.perf_counter()
     model = topics.fit_topics(

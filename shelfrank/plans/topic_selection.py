@@ -58,7 +58,7 @@ def select_topic_count(lines: DataFrame, held_out: Column, model_dir: str, setti
     vocabulary = stable(training.vocabulary)
     size, documents = vocabulary.count(), training.documents.count()
     tested = corpus_jobs.prepare(lines.where(held_out)).tokens
-    tokens = corpus.term_count_rows(tested, vocabulary).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    tokens = corpus.term_count_rows(tested, vocabulary, settings.vocab_size).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     scores: dict[int, float | None] = dict.fromkeys(sorted(settings.topic_counts))
     best = None
     if tokens:
