@@ -252,3 +252,20 @@ def test_rows_of_a_heavy_key_are_dealt_out(spark):
     joined = skew.split_join(many, few, "k", [1])
     assert sorted(tuple(x) for x in joined.collect()) == sorted(tuple(x) for x in many.join(few, "k").collect())
     assert joined.columns == ["k", "v", "w"]
+
+
+def joins_on_index_keys(df, capsys):
+    """The kinds of join by which the plan of ``df`` looks up fingerprints in the index."""
+    capsys.readouterr()
+    df.explain()
+    return set(re.findall(r"(\w+Join) \[key_no", capsys.readouterr().out))
+
+
+def test_groups_do_not_broadcast_the_index(spark, monkeypatch, capsys):
+    found = []
+    plain = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges, *x: found.append(edges) or plain(edges, *x))
+    docs = spark.range(6).selectExpr("'f' AS file_name", "id AS line_no", "id * 1000 div 2000 AS fingerprint", "1 AS tokens")
+    groups = simhash_jobs.near_duplicate_groups(docs)
+    assert {(x.line_no, x.group_line) for x in groups.collect()} == {(n, 0) for n in range(6)}
+    assert joins_on_index_keys(found[0], capsys) == {"SortMergeJoin"}
