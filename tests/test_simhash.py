@@ -269,3 +269,10 @@ def test_groups_do_not_broadcast_the_index(spark, monkeypatch, capsys):
     groups = simhash_jobs.near_duplicate_groups(docs)
     assert {(x.line_no, x.group_line) for x in groups.collect()} == {(n, 0) for n in range(6)}
     assert joins_on_index_keys(found[0], capsys) == {"SortMergeJoin"}
+
+
+def test_pairs_do_not_broadcast_the_index(spark, capsys):
+    docs = spark.range(6).selectExpr("'f' AS file_name", "id AS line_no", "id * 1000 div 2000 AS fingerprint", "1 AS tokens")
+    pairs = simhash.near_duplicate_pairs(docs)
+    assert pairs.count() == 15
+    assert joins_on_index_keys(pairs, capsys) == {"SortMergeJoin"}
