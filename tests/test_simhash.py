@@ -276,3 +276,10 @@ def test_pairs_do_not_broadcast_the_index(spark, capsys):
     pairs = simhash.near_duplicate_pairs(docs)
     assert pairs.count() == 15
     assert joins_on_index_keys(pairs, capsys) == {"SortMergeJoin"}
+
+
+def test_approximate_pairs_do_not_broadcast_the_index(spark, capsys):
+    docs = spark.range(6).selectExpr("'f' AS file_name", "id AS line_no", "id * 1000 div 2000 AS fingerprint", "1 AS tokens")
+    pairs = simhash.approx_near_duplicate_pairs(docs)
+    assert pairs.count() == 15
+    assert joins_on_index_keys(pairs, capsys) == {"SortMergeJoin"}
