@@ -3,9 +3,9 @@
 A comment is identified by (platform, rowkey). Repeated deliveries of an
 identity are dropped by streaming deduplication before counting; since
 comments may arrive late by any amount, identities are remembered without a
-watermark (use the RocksDB state store for large state). First times are a
-plain min, which repeats cannot change. Results therefore depend neither on
-arrival order nor on batching, and progress checkpoints make restarts exact.
+watermark, in a state store on disk. First times are a plain min, which
+repeats cannot change. Results therefore depend neither on arrival order nor
+on batching, and progress checkpoints make restarts exact.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ import pytest
 from shelfrank.plans import sql as reference
 from shelfrank.plans import stream_jobs
 from shelfrank.plans.jobs import STANDARD_RUN
+from shelfrank.sources.tables import SCHEMAS
 from shelfrank.streaming import comments, rankings, runlog, upserts
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -102,3 +103,16 @@ def test_compaction_leaves_folders_of_earlier_runs(spark, scratch_dir, monkeypat
     assert len(upserts.compact(spark, scratch_dir, keys, schema)) == 2
     assert sorted(tuple(x) for x in upserts.current_rows(spark, scratch_dir, keys, schema).collect()) == [(1, "b"), (2, "a"), (3, "b")]
     assert upserts.current_rows(spark, f"{scratch_dir}/none", keys, schema).count() == 0
+
+
+def test_stream_state_is_kept_on_disk(spark, scratch_dir):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    rows = [(f"7_{n}", "JD", str(n), f"2026-10-0{n}", "7", None) for n in (3, 1, 2)]
+    spark.createDataFrame(rows, SCHEMAS["comment_detail"]).write.parquet(f"{scratch_dir}/in")
+    found = comments.comment_stream_first_time(spark, f"{scratch_dir}/in", f"{scratch_dir}/state")
+    assert [(x.productID, x.first_comment_time, x.comments) for x in found.collect()] == [("7", "2026-10-01", 3)]
+    for part in ("first_time", "counts"):
+        with open(f"{scratch_dir}/state/checkpoint_{part}/offsets/0") as begun:
+            assert "RocksDBStateStoreProvider" in begun.read()
+    assert spark.conf.get(name) == before
