@@ -8,6 +8,10 @@ turned back into DataFrames so reports join and sort on the cluster.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -115,3 +119,50 @@ def avg_log_likelihood(model: LDAModel, documents: int) -> float:
     if not isinstance(model, DistributedLDAModel):
         raise ValueError("the training log-likelihood exists only for EM-fitted models")
     return model.trainingLogLikelihood() / max(documents, 1)
+
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """Derivative of log gamma for positive ``x``, by its series at ``x + 6``."""
+    y = x + 6
+    z = 1 / (y * y)
+    series = z * (1 / 12 - z * (1 / 120 - z * (1 / 252 - z * (1 / 240 - z / 132))))
+    return np.log(y) - 0.5 / y - series - sum(1 / (x + i) for i in range(6))
+
+
+def _expected_log(weights: np.ndarray) -> np.ndarray:
+    """Expected logarithms of Dirichlet distributions, one in each row."""
+    return _digamma(weights) - _digamma(weights.sum(axis=1, keepdims=True))
+
+
+def held_out_log_likelihood(model: LDAModel, vectors: DataFrame) -> float:
+    """Lower bound of the log-likelihood of term counts, given the model's topics.
+
+    It is the bound of ``LDAModel.logLikelihood`` without the part that depends
+    on the topics alone. That method goes through the whole vocabulary for each
+    document; here a document costs only the terms that it has.
+    """
+    local = model.toLocal() if isinstance(model, DistributedLDAModel) else model
+    prior = local.estimatedDocConcentration().toArray()
+    term_logs = _expected_log(local.topicsMatrix().toArray().T).T
+
+    @F.pandas_udf("double")
+    def bound(terms: pd.Series, counts: pd.Series, mixtures: pd.Series) -> pd.Series:
+        sizes = terms.map(len).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        count = np.concatenate(counts.to_numpy())
+        # A mixture is the document's Dirichlet weights, which add up to the prior's and its tokens, scaled to 1.
+        weights = np.stack(mixtures.to_numpy()) * (prior.sum() + np.add.reduceat(count, starts))[:, None]
+        logs = _expected_log(weights)
+        by_term = np.repeat(logs, sizes, axis=0) + term_logs[np.concatenate(terms.to_numpy())]
+        tokens = np.add.reduceat(count * np.logaddexp.reduce(by_term, axis=1), starts)
+        mixture = ((prior - weights) * logs + _log_gamma(weights) - _log_gamma(prior)).sum(axis=1)
+        return pd.Series(tokens + mixture + math.lgamma(prior.sum()) - _log_gamma(weights.sum(axis=1)))
+
+    # Documents without terms have nothing to score.
+    counted = local.transform(vectors).select(
+        F.unwrap_udt("features").alias("f"), vector_to_array("topicDistribution").alias("mixture")
+    ).where(F.size("f.indices") > 0)
+    return counted.select(bound("f.indices", "f.values", "mixture").alias("bound")).agg(F.coalesce(F.sum("bound"), F.lit(0.0))).first()[0]

@@ -1,9 +1,8 @@
 """Choosing the number of topics on documents held out of training.
 
-Each setting is fitted to the same training documents and scored by the bound
-that Spark's variational inference gives for the likelihood of the held-out
-term counts. The bound also has a part that depends on the topics alone and
-grows with their number; it is what an empty corpus scores, and is taken off.
+Each setting is fitted to the same training documents and scored by the
+variational bound for the likelihood of the held-out term counts, given the
+fitted topics.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import DistributedLDAModel, LDAModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +35,6 @@ class Settings:
     partitions: int = corpus_jobs.TRAINING_PARTITIONS
 
 
-def log_likelihood(model: LDAModel, vectors: DataFrame) -> float:
-    """Lower bound of the log-likelihood of term counts, given the model's topics."""
-    local = model.toLocal() if isinstance(model, DistributedLDAModel) else model
-    return local.logLikelihood(vectors) - local.logLikelihood(vectors.limit(0))
-
-
 def select_topic_count(lines: DataFrame, held_out: Column, model_dir: str, settings: Settings = Settings()) -> DataFrame:
     """One row for each topic count, the best one marked; its model and vocabulary go to ``model_dir``.
 
@@ -70,7 +62,7 @@ def select_topic_count(lines: DataFrame, held_out: Column, model_dir: str, setti
                 vectors, settings.algorithm, k, settings.iterations,
                 checkpoint_interval=settings.checkpoint_interval, documents=documents,
             )
-            scores[k] = -log_likelihood(model, unseen) / tokens
+            scores[k] = -topics.held_out_log_likelihood(model, unseen) / tokens
             if best is None or scores[k] < scores[best]:
                 best = k
                 corpus_jobs.save(corpus_jobs.FittedTopics(model, vocabulary, vectors, documents), model_dir)

@@ -194,6 +194,21 @@ def test_topic_counts_are_compared_on_unseen_documents(spark, scratch_dir):
     assert stored.vocabulary.count() == len(terms)
 
 
+@pytest.mark.parametrize("algorithm", ["em", "online"])
+def test_held_out_bound_is_sparks_without_the_topics_part(spark, monkeypatch, algorithm):
+    lines = _lines(spark, ["red apple pie", "green apple tree apple", "", "tall tree", "red paint green paint"] * 5)
+    fitted = corpus_jobs.fit(lines, algorithm, partitions=2)
+    local = fitted.model.toLocal() if algorithm == "em" else fitted.model
+    expected = local.logLikelihood(fitted.vectors) - local.logLikelihood(fitted.vectors.limit(0))
+
+    def whole_vocabulary(*args):
+        raise AssertionError("the whole vocabulary is gone through for each document")
+
+    monkeypatch.setattr(type(local), "logLikelihood", whole_vocabulary)
+    assert topics.held_out_log_likelihood(fitted.model, fitted.vectors) == pytest.approx(expected, rel=1e-4)
+    assert topics.held_out_log_likelihood(fitted.model, fitted.vectors.limit(0)) == 0
+
+
 def test_no_choice_without_held_out_tokens(spark, scratch_dir):
     found = topic_selection.select_topic_count(_lines(spark, ["spark data", "more data"]), F.lit(False), f"{scratch_dir}/m").collect()
     assert [(x.heldout_tokens, x.log_perplexity, x.best) for x in found] == [(0, None, False)] * 3
