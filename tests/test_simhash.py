@@ -254,6 +254,14 @@ def test_rows_of_a_heavy_key_are_dealt_out(spark):
     assert joined.columns == ["k", "v", "w"]
 
 
+def test_copies_for_a_heavy_key_are_not_broadcast(spark, capsys):
+    many, few = spark.range(1000).selectExpr("id % 10 AS k", "id AS v"), spark.range(10).selectExpr("id AS k")
+    capsys.readouterr()
+    skew.split_join(many, few, "k", [1]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def joins_on_index_keys(df, capsys):
     """The kinds of join by which the plan of ``df`` looks up fingerprints in the index."""
     capsys.readouterr()
