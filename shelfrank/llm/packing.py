@@ -191,32 +191,34 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
 
     Each partition is one group, to which a hash deals the pieces. Sequences
     of different groups have different ids; offsets in a sequence leave no gap.
+    Only the lengths are dealt: a group takes the same memory however long its
+    pieces are, and the other columns join their places afterwards.
     """
-    pieces = stored(pieces)
+    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
-        held = pa.Table.from_batches(held).combine_chunks()
+        # All texts are tokenised by now: the process needs its chunks no more.
+        chunk_tokens.cache_clear()
+        held = pa.Table.from_batches(held)
         sizes = held.column("length").to_numpy()
         order = np.argsort(-sizes, kind="stable")
         free = FreeSpace(len(order), length)
         placed = np.array([free.put(size) for size in sizes[order].tolist()], np.int64)
         number = held.column("group")[0].as_py()
-        held = held.drop_columns("group")
-        for first in range(0, len(order), ROWS):
-            part = placed[first : first + ROWS]
-            rows = held.take(order[first : first + ROWS]).append_column("sequence_id", pa.array((number << 32) + part[:, 0]))
-            yield from rows.append_column("offset", pa.array(length - part[:, 1])).combine_chunks().to_batches()
-
-    columns = ", ".join(f"`{x}` {kind}" for x, kind in pieces.dtypes)
-    return (
-        pieces.repartition(groups, "doc_id", "start", "ids_crc32")
-        .withColumn("group", F.spark_partition_id().cast("long"))
-        .mapInArrow(run, f"{columns}, sequence_id long, offset long")
+        columns = held.column("piece_id").to_numpy()[order], (number << 32) + placed[:, 0], length - placed[:, 1]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["piece_id", "sequence_id", "offset"])
+
+    places = (
+        pieces.select("piece_id", "length", "doc_id", "start", "ids_crc32")
+        .repartition(groups, "doc_id", "start", "ids_crc32")
+        .select("piece_id", "length", F.spark_partition_id().cast("long").alias("group"))
+        .mapInArrow(run, "piece_id long, sequence_id long, offset long")
     )
+    return pieces.join(places, "piece_id").drop("piece_id")
 
 
 def _packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
