comment_stream_first_time: stream state is written without a second lookup

Symptom: Remembering comment identities took more than half of the stream's CPU time.
Evidence: To report how many rows its state has, RocksDB's store looks up each key again before it writes it. Over 1.1 million comments, that stage took 13 CPU seconds of 23.
Fix: Streams no longer count the rows of their state; results and stored state are the same, only the metric is gone from progress reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 487 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2021 -> 1296 s, shuffle 3.53 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 644 -> 536 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.session import ROCKSDB, folder_exists
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State is kept on disk. Its rows aren't counted: for that metric, each write would look up its key once more.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Folders that this process has written. Compaction removes no others.
 _written: set[str] = set()
 
@@ -117,6 +121,7 @@ def run_to_end(
 
     The stream's state is kept on disk, whatever the session is set to, since
     it grows with the keys seen. A stream begun with another store keeps that.
+    Progress reports don't give the number of rows in state.
     """
     writer = (
         updates.writeStream.outputMode("update")
@@ -127,10 +132,12 @@ def run_to_end(
     if query_name:
         writer = writer.queryName(query_name)
     conf = updates.sparkSession.conf
-    session_store = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ROCKSDB)
+    session_settings = {name: conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        conf.set(name, value)
     try:
         query = writer.start()
     finally:
-        conf.set(STATE_STORE, session_store)
+        for name, value in session_settings.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     query.awaitTermination()

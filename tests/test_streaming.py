@@ -116,3 +116,13 @@ def test_stream_state_is_kept_on_disk(spark, scratch_dir):
         with open(f"{scratch_dir}/state/checkpoint_{part}/offsets/0") as begun:
             assert "RocksDBStateStoreProvider" in begun.read()
     assert spark.conf.get(name) == before
+
+
+def test_rows_in_state_are_not_counted(spark, scratch_dir, monkeypatch):
+    name, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(upserts, "batch_writer", lambda path: lambda batch, number: seen.append((batch.sparkSession.conf.get(name), batch.count())))
+    spark.createDataFrame([("7_1", "JD", "1", None, "7", None)], SCHEMAS["comment_detail"]).write.parquet(f"{scratch_dir}/in")
+    updates = comments.identity_count_updates(comments.read_comment_stream(spark, f"{scratch_dir}/in"))
+    upserts.run_to_end(updates, f"{scratch_dir}/log", f"{scratch_dir}/checkpoint")
+    assert seen == [("false", 1)] and spark.conf.get(name, None) == before
