stream_log_compaction: first times keep no stream state, and logs merge by min and max

Symptom: Every batch paid for three state stores in each partition, and reading the log back cost a sort and a regular expression on each row.
Evidence: 12 batches of 1.1 million comments ran 641 tasks. A smallest time needs no running total, and stored counts only rise, so neither needs to know which batch is the newest.
Fix: Each batch stores its own smallest times, which readers merge by min, and counts by max; a single snapshot is read as it is. Streams begun with state for first times go on with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2766 -> 2115 s, shuffle 2.11 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5632 -> 3924 s, shuffle 13.44 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.94 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 2593 -> 1909 s, shuffle 2.06 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.25 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,8 @@ A comment is identified by (platform, rowkey). Repeated deliveries of an
 identity are dropped by streaming deduplication before counting; since
 comments may arrive late by any amount, identities are remembered without a
 watermark, in a state store on disk. First times are a plain min, which
-repeats cannot change. Results therefore depend neither on arrival order nor
+repeats cannot change: each batch stores its own, and reading merges them, so
+they need no state. Results therefore depend neither on arrival order nor
 on batching, and progress checkpoints make restarts exact.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.columns import platform_id, province_key, with_missing_time
+from shelfrank.session import folder_exists
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.streaming import upserts
 
@@ -38,14 +40,12 @@ def comment_rows(stream: DataFrame) -> DataFrame:
     )
 
 
-def first_time_updates(stream: DataFrame) -> DataFrame:
-    """Per (platformID, productID): smallest creation time over all rows.
+def first_time_updates(rows: DataFrame) -> DataFrame:
+    """Per (platformID, productID): smallest creation time over all decoded comments.
 
     A min is unchanged by repeated rows, so no deduplication is needed.
     """
-    return comment_rows(stream).groupBy("platformID", "productID").agg(
-        F.min("creationTime").alias("first_comment_time")
-    )
+    return rows.groupBy("platformID", "productID").agg(F.min("creationTime").alias("first_comment_time"))
 
 
 def identity_count_updates(stream: DataFrame, groups: tuple[str, ...] = ("platformID", "productID")) -> DataFrame:
@@ -61,6 +61,11 @@ def identity_count_updates(stream: DataFrame, groups: tuple[str, ...] = ("platfo
 FIRST_TIME_SCHEMA = "platformID int, productID string, first_comment_time string"
 COUNT_SCHEMA = "platformID int, productID string, comments bigint"
 PROVINCE_SCHEMA = "platformID int, productID string, province string, comments bigint"
+# What comment_stream_first_time stores, and how the rows of several batches merge: first times only fall, counts only rise.
+FIRST_TIME_LOGS = {
+    "first_time": (FIRST_TIME_SCHEMA, "min(first_comment_time) AS first_comment_time"),
+    "counts": (COUNT_SCHEMA, "max(comments) AS comments"),
+}
 
 
 def comment_stream_first_time(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,11 +74,12 @@ def comment_stream_first_time(spark: SparkSession, source: str, state_dir: str,
     Two streams keep it: one the first time per product, one the distinct
     identities per product; the table is their join on the product.
     """
-    upserts.run_to_end(
-        first_time_updates(read_comment_stream(spark, source, files_per_batch)),
-        f"{state_dir}/first_time",
-        f"{state_dir}/checkpoint_first_time",
-    )
+    times = comment_rows(read_comment_stream(spark, source, files_per_batch)).select("platformID", "productID", "creationTime")
+    log, progress = f"{state_dir}/first_time", f"{state_dir}/checkpoint_first_time"
+    if folder_exists(spark, f"{progress}/state"):  # Spark resumes a stream that was begun with state only with its state
+        upserts.run_to_end(first_time_updates(times), log, progress)
+    else:
+        upserts.run_to_end(times, log, progress, changes=first_time_updates)
     upserts.run_to_end(
         identity_count_updates(read_comment_stream(spark, source, files_per_batch)),
         f"{state_dir}/counts",
@@ -99,8 +105,8 @@ def compact_first_times(spark: SparkSession, state_dir: str, remove: bool = True
     With ``remove`` off, the replaced changes stay until the next compaction;
     they are not read any more.
     """
-    for name, schema in (("first_time", FIRST_TIME_SCHEMA), ("counts", COUNT_SCHEMA)):
-        upserts.write_snapshot(spark, f"{state_dir}/{name}", ["platformID", "productID"], schema)
+    for name, (schema, merge) in FIRST_TIME_LOGS.items():
+        upserts.write_snapshot(spark, f"{state_dir}/{name}", ["platformID", "productID"], schema, merge)
         if remove:
             upserts.remove_replaced(spark, f"{state_dir}/{name}")
 
@@ -108,6 +114,7 @@ def compact_first_times(spark: SparkSession, state_dir: str, remove: bool = True
 def stored_first_times(spark: SparkSession, state_dir: str) -> DataFrame:
     """First comment time and distinct comments of every product, as stored under ``state_dir``."""
     keys = ["platformID", "productID"]
-    first = upserts.current_rows(spark, f"{state_dir}/first_time", keys, FIRST_TIME_SCHEMA)
-    counts = upserts.current_rows(spark, f"{state_dir}/counts", keys, COUNT_SCHEMA)
+    first, counts = (
+        upserts.current_rows(spark, f"{state_dir}/{name}", keys, schema, merge) for name, (schema, merge) in FIRST_TIME_LOGS.items()
+    )
     return first.join(counts, on=keys, how="inner").select(*keys, "first_comment_time", "comments")

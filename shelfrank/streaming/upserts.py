@@ -3,7 +3,8 @@
 Each micro-batch's changed rows are written to their own folder, named by
 the batch ID and overwritten if the batch is replayed after a failure, so a
 restart never double-writes. The current table is the latest row of every
-key across batches.
+key across batches, or what a merge of all its rows gives: a minimum needs no
+running total, so its stream keeps no state.
 
 Compaction keeps the log short. It writes the current table as a snapshot
 named after the newest batch in it, then removes the batches that this makes
@@ -31,12 +32,12 @@ STATE_SETTINGS = {
 _written: set[str] = set()
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending a batch's rows to the log."""
+def batch_writer(path: str, changes: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending a batch's rows, or the ``changes`` they make, to the log."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        (changes(batch) if changes else batch).write.mode("overwrite").parquet(folder)
         _written.add(folder)
 
     return write
@@ -66,19 +67,23 @@ def live_folders(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     return live, [folder for folder in [*snapshots.values(), *batches.values()] if folder not in live]
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest row of each key in an upsert log."""
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str, merge: str | None = None) -> DataFrame:
+    """The latest row of each key in an upsert log, or the SQL aggregate ``merge`` of all its rows."""
     live, _ = live_folders(spark, path)
     if not live:
         return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(*live)
+    values = [c for c in log.columns if c not in keys]
+    if len(live) == 1:  # a batch or snapshot has each key once
+        return log.select(*keys, *values)
+    if merge:
+        return log.groupBy(*keys).agg(F.expr(merge))
     number = F.regexp_extract(F.input_file_name(), r"/(?:snapshot|batch_id)=(\d+)/[^/]*$", 1).cast("long")
-    log = spark.read.schema(schema).parquet(*live).withColumn("_batch", number)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    latest = log.withColumn("_batch", number).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def write_snapshot(spark: SparkSession, path: str, keys: list[str], schema: str) -> None:
+def write_snapshot(spark: SparkSession, path: str, keys: list[str], schema: str, merge: str | None = None) -> None:
     """Store the current table as the snapshot of all batches so far.
 
     Not while the stream is running: a batch that comes in meanwhile would
@@ -87,7 +92,7 @@ def write_snapshot(spark: SparkSession, path: str, keys: list[str], schema: str)
     live, _ = live_folders(spark, path)
     if live and "/batch_id=" in live[-1]:
         folder = f"{path}/snapshot={live[-1].rpartition('=')[2]}"
-        current_rows(spark, path, keys, schema).write.mode("overwrite").parquet(folder)
+        current_rows(spark, path, keys, schema, merge).write.mode("overwrite").parquet(folder)
         _written.add(folder)
 
 
@@ -112,10 +117,16 @@ def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> lis
 
 
 def run_to_end(
-    updates: DataFrame, sink: str, checkpoint: str, query_name: str | None = None
+    updates: DataFrame,
+    sink: str,
+    checkpoint: str,
+    query_name: str | None = None,
+    changes: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Process all input available now, then stop.
 
+    ``changes`` makes the rows to store of each batch of ``updates``.
+
     Progress is kept in ``checkpoint``: running again resumes after the last
     committed batch, so input is never counted twice.
 
@@ -125,7 +136,7 @@ def run_to_end(
     """
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink))
+        .foreachBatch(batch_writer(sink, changes))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )

@@ -121,8 +121,35 @@ def test_stream_state_is_kept_on_disk(spark, scratch_dir):
 def test_rows_in_state_are_not_counted(spark, scratch_dir, monkeypatch):
     name, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
     before = spark.conf.get(name, None)
-    monkeypatch.setattr(upserts, "batch_writer", lambda path: lambda batch, number: seen.append((batch.sparkSession.conf.get(name), batch.count())))
+    monkeypatch.setattr(upserts, "batch_writer", lambda *_: lambda batch, number: seen.append((batch.sparkSession.conf.get(name), batch.count())))
     spark.createDataFrame([("7_1", "JD", "1", None, "7", None)], SCHEMAS["comment_detail"]).write.parquet(f"{scratch_dir}/in")
     updates = comments.identity_count_updates(comments.read_comment_stream(spark, f"{scratch_dir}/in"))
     upserts.run_to_end(updates, f"{scratch_dir}/log", f"{scratch_dir}/checkpoint")
     assert seen == [("false", 1)] and spark.conf.get(name, None) == before
+
+
+def _deliver(spark, folder, *rows):
+    """Made-up comments of product 7, given by row key and time."""
+    comments_of_7 = [(key, "JD", None, time, "7", None) for key, time in rows]
+    spark.createDataFrame(comments_of_7, SCHEMAS["comment_detail"]).coalesce(1).write.parquet(folder)
+
+
+@pytest.mark.parametrize("begun_with_state", [False, True])
+def test_first_times_need_no_state(spark, scratch_dir, begun_with_state):
+    source, state = f"{scratch_dir}/in/*", f"{scratch_dir}/state"
+    _deliver(spark, f"{scratch_dir}/in/1", ("a", "2026-10-03"), ("b", "2026-10-04"))
+    if begun_with_state:
+        rows = comments.comment_rows(comments.read_comment_stream(spark, source))
+        upserts.run_to_end(comments.first_time_updates(rows), f"{state}/first_time", f"{state}/checkpoint_first_time")
+    found = [comments.comment_stream_first_time(spark, source, state).collect()]
+    # An older time, then a later one; both repeat a comment.
+    for number, rows in enumerate(([("a", "2026-10-01")], [("b", "2026-10-09"), ("c", "2026-10-08")]), 2):
+        _deliver(spark, f"{scratch_dir}/in/{number}", *rows)
+        found.append(comments.comment_stream_first_time(spark, source, state).collect())
+    assert [tuple(x) for y in found for x in y] == [(2, "7", "2026-10-03", 2), (2, "7", "2026-10-01", 2), (2, "7", "2026-10-01", 3)]
+    assert os.path.exists(f"{state}/checkpoint_first_time/state") == begun_with_state
+    comments.compact_first_times(spark, state)
+    stored = comments.stored_first_times(spark, state)
+    assert stored.collect() == found[-1]
+    # A snapshot has each product once, so nothing is left to merge.
+    assert "Aggregate" not in stored._jdf.queryExecution().toString()
