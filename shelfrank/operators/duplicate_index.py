new_document_duplicates: near pairs within a batch are searched once, not three times

Symptom: Checking a batch of documents against itself took most of the CPU time and shuffle.
Evidence: The pairs of near fingerprints in a batch are read in three places, and the plan joined the whole key index anew for each.
Fix: The pairs are stored once for each batch and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 586 s, shuffle 1.90 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 2537 -> 1929 s, shuffle 11.28 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 784 -> 641 s, shuffle 1.90 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -77,7 +77,7 @@ def check_batch(fingerprints: DataFrame, index: str, batch: int, distance: int =
     groups = docs.groupBy("fingerprint").agg(F.count("*").alias("documents"), F.min(F.struct(*DOC_KEY)).alias("first"))
     keyed = stable(_keyed(groups, masks).withColumn("batch", F.lit(batch)))
 
-    own = _neighbours(keyed, keyed, masks, distance)
+    own = stable(_neighbours(keyed, keyed, masks, distance))  # read three times below
     here = _earlier_in_batch(docs, own).join(own.drop("documents"), ["fingerprint", "near"])
     found = here.where("documents > 0").select(*DOC_KEY, "documents", "nearest")
     if folder_exists(spark, index):
